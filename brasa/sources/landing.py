@@ -196,11 +196,13 @@ def infer_schema(lines: DataFrame) -> DataFrame:
 
 def copy_fingerprints(lines: DataFrame) -> DataFrame:
     """One row per copy: line count, an order-free 128-bit fingerprint of its (line_no, line)
-    pairs, and whether some line ends with a carriage return."""
+    pairs (XOR of two independent 64-bit hashes; line numbers are unique within a copy) and
+    whether some line ends with a carriage return. Partial aggregation keeps a hot file's
+    lines in their scan tasks."""
     return lines.groupBy(*COPY_KEYS).agg(
         F.count("*").alias("n_lines"),
-        F.sum(F.xxhash64("line_no", "line")).alias("fp1"),
-        F.sum(F.xxhash64("line", "line_no", F.lit("salt"))).alias("fp2"),
+        F.bit_xor(F.xxhash64("line_no", "line")).alias("fp1"),
+        F.bit_xor(F.xxhash64("line", "line_no", F.lit("second"))).alias("fp2"),
         F.max(F.col("line").endswith("\r")).alias("crlf"),
     )
 
