@@ -58,3 +58,22 @@ def ordered_key(
     numbered = local.join(F.broadcast(offsets), part, "inner")
     out_cols = [c for c in df.columns] + [(F.col("__brasa_offset") + F.col(pos) + 1).cast("bigint").alias(name)]
     return numbered.select(*out_cols)
+
+
+def consecutive_key(df: DataFrame, name: str = "id") -> DataFrame:
+    """Append a key 0..N-1 with no gaps, in no particular order, without sorting.
+
+    Rows are numbered by position within their partition; a small table of per-partition
+    counts (one row per partition) gives each partition its starting offset.
+    """
+    pos = "__brasa_pos"
+    part = "__brasa_part"
+    local = df.withColumn(pos, F.monotonically_increasing_id())
+    local = local.withColumn(part, F.shiftright(F.col(pos), _POSITION_BITS)).withColumn(
+        pos, F.col(pos).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    )
+    counts = local.groupBy(part).agg(F.count("*").alias("__brasa_n"))
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(part, F.coalesce(F.sum("__brasa_n").over(before), F.lit(0)).alias("__brasa_offset"))
+    numbered = local.join(F.broadcast(offsets), part, "inner")
+    return numbered.select(*df.columns, (F.col("__brasa_offset") + F.col(pos)).cast("bigint").alias(name))

@@ -70,16 +70,16 @@ def latest_copies(lines: DataFrame) -> DataFrame:
     return headers.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank")
 
 
-def records(lines: DataFrame, copies: DataFrame | None = None) -> DataFrame:
+def records(lines: DataFrame, copies: DataFrame | None = None, carry=()) -> DataFrame:
     """Data records of the given copies (default: each file's latest copy), split into fields.
 
     Columns: file_name, line_no, landed_at, text (the cleaned line), fields (array<string>),
-    header_names, field_count_ok.
+    header_names, field_count_ok, plus the `carry` columns of `copies`.
     """
     if copies is None:
         copies = latest_copies(lines)
     body = lines.where(F.col("line_no") > 1).select("file_name", "landed_at", "line_no", "line")
-    joined = body.join(copies.select(*COPY_KEYS, "header_names"), COPY_KEYS, "inner")
+    joined = body.join(copies.select(*COPY_KEYS, "header_names", *carry), COPY_KEYS, "inner")
     text = clean_line(F.col("line"))
     split = joined.select(
         "file_name",
@@ -87,6 +87,7 @@ def records(lines: DataFrame, copies: DataFrame | None = None) -> DataFrame:
         "landed_at",
         text.alias("text"),
         "header_names",
+        *carry,
     ).where(F.col("text") != "")
     split = split.withColumn("fields", csv_fields(F.col("text")))
     return split.withColumn("field_count_ok", F.size("fields") == F.size("header_names"))
@@ -100,10 +101,15 @@ def _field(column_name: str) -> Column:
 
 def typed(records_df: DataFrame) -> DataFrame:
     """Bronze rows: well-formed records with every column parsed to its declared type."""
+    return typed_with(records_df, [])
+
+
+def typed_with(records_df: DataFrame, keep) -> DataFrame:
+    """Bronze rows plus the record columns named in `keep` (e.g. landed_at)."""
     ok = records_df.where("field_count_ok")
     cols = [F.col("file_name"), F.col("line_no")]
     cols += [parse_as(_field(name), type_name).alias(name) for name, type_name in _TYPED_COLUMNS]
-    return ok.select(*cols)
+    return ok.select(*cols, *keep)
 
 
 def field_count_rejects(records_df: DataFrame) -> DataFrame:
