@@ -79,7 +79,9 @@ def parse_double(text: Column) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' with a space or 'T', as TIMESTAMP_NTZ; invalid dates give NULL."""
-    part = [F.regexp_extract(text, TIMESTAMP_PATTERN, i).cast("int") for i in range(1, 7)]
+    # The pattern fixes every part's position, so plain substrings extract them.
+    spans = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
+    part = [F.substring(text, start, length).cast("int") for start, length in spans]
     return F.when(
         text.rlike(TIMESTAMP_PATTERN),
         F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5]),

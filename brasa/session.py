@@ -49,3 +49,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` reliably in the checkpoint folder and return the checkpointed frame."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrived in fewer partitions than the cluster has cores.
+
+    A small file stored as a single row group is read by one task; expensive per-row work
+    on it would then use one core. Large inputs already have many splits and pass through
+    unchanged, so this never adds a shuffle at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

@@ -35,6 +35,7 @@ from brasa.functions.parsing import (
     parse_timestamp,
 )
 from brasa.schema import BRONZE_FIELDS, DETECTION_COLUMNS, INDEX_COLUMN
+from brasa.session import spread
 
 # Columns of a bronze record with their type names, in output order.
 _TYPED_COLUMNS = [(name, dtype.simpleString()) for name, dtype in BRONZE_FIELDS[2:]]
@@ -54,13 +55,24 @@ def copy_headers(lines: DataFrame) -> DataFrame:
     header = lines.where(F.col("line_no") == 1)
     cleaned = clean_line(F.col("line"))
     names = F.transform(csv_fields(cleaned), lambda h: F.when(h == "", F.lit(INDEX_COLUMN)).otherwise(h))
-    return header.select(
+    base = header.select(
         "file_name",
         "landed_at",
         F.col("line").startswith(BOM).alias("has_bom"),
         cleaned.alias("header_line"),
         names.alias("header_names"),
     )
+    # Where each known column sits in this header (0 when absent), resolved once per copy
+    # rather than once per line.
+    positions = [F.array_position("header_names", c).cast("int").alias(_pos(c)) for c in CANONICAL_HEADER]
+    return base.select("*", F.size("header_names").alias("header_width"), *positions)
+
+
+def _pos(column_name: str) -> str:
+    return f"pos__{column_name}"
+
+
+POSITION_COLUMNS = [_pos(c) for c in CANONICAL_HEADER]
 
 
 def latest_copies(lines: DataFrame) -> DataFrame:
@@ -78,25 +90,19 @@ def records(lines: DataFrame, copies: DataFrame | None = None, carry=()) -> Data
     """
     if copies is None:
         copies = latest_copies(lines)
-    body = lines.where(F.col("line_no") > 1).select("file_name", "landed_at", "line_no", "line")
-    joined = body.join(copies.select(*COPY_KEYS, "header_names", *carry), COPY_KEYS, "inner")
+    body = spread(lines.where(F.col("line_no") > 1).select("file_name", "landed_at", "line_no", "line"))
     text = clean_line(F.col("line"))
-    split = joined.select(
-        "file_name",
-        "line_no",
-        "landed_at",
-        text.alias("text"),
-        "header_names",
-        *carry,
-    ).where(F.col("text") != "")
+    split = body.select("file_name", "landed_at", "line_no", text.alias("text")).where(F.col("text") != "")
     split = split.withColumn("fields", csv_fields(F.col("text")))
-    return split.withColumn("field_count_ok", F.size("fields") == F.size("header_names"))
+    joined = split.join(
+        copies.select(*COPY_KEYS, "header_names", "header_width", *POSITION_COLUMNS, *carry), COPY_KEYS, "inner"
+    )
+    return joined.withColumn("field_count_ok", F.size("fields") == F.col("header_width"))
 
 
 def _field(column_name: str) -> Column:
     """The raw text of `column_name` in a record, by header name; NULL when absent or empty."""
-    pos = F.array_position(F.col("header_names"), column_name)
-    return empty_to_null(F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int"))))
+    return F.nullif(F.get(F.col("fields"), F.col(_pos(column_name)) - 1), F.lit(""))
 
 
 def typed(records_df: DataFrame) -> DataFrame:
@@ -105,11 +111,15 @@ def typed(records_df: DataFrame) -> DataFrame:
 
 
 def typed_with(records_df: DataFrame, keep) -> DataFrame:
-    """Bronze rows plus the record columns named in `keep` (e.g. landed_at)."""
+    """Bronze rows plus the record columns named in `keep` (e.g. landed_at).
+
+    The raw text of every column is projected first, so each field is located once.
+    """
     ok = records_df.where("field_count_ok")
+    raw = ok.select("file_name", "line_no", *keep, *[_field(name).alias(f"raw__{name}") for name, _ in _TYPED_COLUMNS])
     cols = [F.col("file_name"), F.col("line_no")]
-    cols += [parse_as(_field(name), type_name).alias(name) for name, type_name in _TYPED_COLUMNS]
-    return ok.select(*cols, *keep)
+    cols += [parse_as(F.col(f"raw__{name}"), type_name).alias(name) for name, type_name in _TYPED_COLUMNS]
+    return raw.select(*cols, *keep)
 
 
 def field_count_rejects(records_df: DataFrame) -> DataFrame:
@@ -165,7 +175,7 @@ def raw_preview(lines: DataFrame, width: int = 14) -> DataFrame:
     empty field is NULL. This is what a CSV read with no options shows.
     """
     copies = latest_copies(lines).select(*COPY_KEYS)
-    kept = lines.join(copies, COPY_KEYS, "left_semi")
+    kept = spread(lines).join(copies, COPY_KEYS, "left_semi")
     text = clean_line(F.col("line"))
     split = kept.select("file_name", "line_no", text.alias("text")).where(F.col("text") != "")
     fields = csv_fields(F.col("text"))
