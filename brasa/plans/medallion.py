@@ -146,6 +146,10 @@ def normalize_keys(df: DataFrame) -> DataFrame:
     )
 
 
+# The detection table as stored: what a replaced or promoted copy must read back as.
+DETECTIONS_SQL = "SELECT * FROM fire_spots"
+
+
 # ---------------------------------------------------------------------------------------
 # Entry points
 
