@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brasa.functions.codes import grid_floor, is_clean_state_code, normalize_state_code
+from brasa.functions.timecols import seconds_between
 from brasa.operators import cleaning
 from brasa.operators.keys import ordered_key
 from brasa.operators.summary import group_summary, pivot_counts, top_k_per_group
@@ -399,7 +400,7 @@ def satellite_gaps(df: DataFrame) -> DataFrame:
     times = df.select("satelite", month_start.alias("month_start"), "data_hora").distinct()
     w = Window.partitionBy("satelite", "month_start").orderBy("data_hora")
     gaps = times.withColumn(
-        "gap", F.timestamp_diff("SECOND", F.lag("data_hora").over(w), F.col("data_hora"))
+        "gap", seconds_between(F.lag("data_hora").over(w), F.col("data_hora"))
     ).groupBy("satelite", "month_start").agg(F.max("gap").cast("bigint").alias("max_gap_seconds"))
     return counts.join(gaps, ["satelite", "month_start"], "inner").select(
         "satelite", "month_start", "detections", "max_gap_seconds"

@@ -4,43 +4,39 @@ Both jobs put every distinct detection in a grid cell whose sides equal the link
 (0.01 degree in latitude and longitude, and the time window). Two detections in the same
 cell are always within reach of each other, so a cell is handled by one aggregate: a cell
 holding two satellites confirms all of its detections, and a cell's detections form one
-clique linked to the cell's smallest id. Only pairs in *different* neighbouring cells need
+clique represented by the cell's smallest id (its hub), so the link graph only connects hubs. Only pairs in *different* neighbouring cells need
 an exact check; those come from an equi-join on the neighbour cell key (each detection
 looks at the 26 surrounding cells, or the 13 "later" ones when links are symmetric) and are
 filtered with the exact double-precision differences.
 
 Fire events are the connected components of the link graph, computed with the
 large-star / small-star rounds of Kiveris et al. ("Connected Components in MapReduce and
-Beyond", SoCC 2014) as DataFrame joins and aggregates; each round's edges are checkpointed
-to the shared checkpoint folder, so the plan never grows and a lost executor only repeats
-one round.
+Beyond", SoCC 2014) as DataFrame joins and aggregates; each round's edges are written as
+Parquet to the shared checkpoint folder, so the plan never grows and a lost executor only
+repeats one round.
 """
 
 from __future__ import annotations
 
-import datetime
 import itertools
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brasa.functions.timecols import epoch_micros
 from brasa.plans.reports import detections
-from brasa.session import shared_root
+from brasa.session import materialize
 
 LINK_DEGREES = 0.01
-EPOCH = datetime.datetime(1970, 1, 1)
-
-
-def _seconds(ts: Column) -> Column:
-    return F.timestamp_diff("SECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts)
 
 
 def with_cells(df: DataFrame, window_seconds: int) -> DataFrame:
-    """Add the integer cell key (ci, cj, ck) of each detection."""
+    """Add the detection time in epoch microseconds (t) and the integer cell key (ci, cj, ck)."""
     return (
-        df.withColumn("ci", F.floor(F.col("latitude") / F.lit(LINK_DEGREES)))
+        df.withColumn("t", epoch_micros(F.col("data_hora")))
+        .withColumn("ci", F.floor(F.col("latitude") / F.lit(LINK_DEGREES)))
         .withColumn("cj", F.floor(F.col("longitude") / F.lit(LINK_DEGREES)))
-        .withColumn("ck", F.floor(_seconds(F.col("data_hora")) / F.lit(window_seconds)))
+        .withColumn("ck", F.floor(F.col("t") / F.lit(window_seconds * 1_000_000)))
     )
 
 
@@ -65,8 +61,7 @@ def linked(a: str, b: str, window_seconds: int) -> Column:
     return (
         (F.abs(F.col(f"{a}.latitude") - F.col(f"{b}.latitude")) <= LINK_DEGREES)
         & (F.abs(F.col(f"{a}.longitude") - F.col(f"{b}.longitude")) <= LINK_DEGREES)
-        & (F.abs(F.timestamp_diff("MICROSECOND", F.col(f"{a}.data_hora"), F.col(f"{b}.data_hora")))
-           <= F.lit(window_seconds * 1_000_000))
+        & (F.abs(F.col(f"{a}.t") - F.col(f"{b}.t")) <= F.lit(window_seconds * 1_000_000))
     )
 
 
@@ -84,7 +79,7 @@ def satellite_cross_confirmation(df: DataFrame, window_seconds: int = 3600) -> D
     confirmed_here = tagged.where(same_cell).select("satelite", "data_hora", "latitude", "longitude")
     pending = tagged.where(~same_cell).drop("lo", "hi")
     q = neighbour_keys(pending, half=False).alias("q")
-    r = points.alias("r")
+    r = points.select("ci", "cj", "ck", "satelite", "latitude", "longitude", "t").alias("r")
     pairs = q.join(
         r,
         (F.col("q.ni") == F.col("r.ci")) & (F.col("q.nj") == F.col("r.cj")) & (F.col("q.nk") == F.col("r.ck"))
@@ -147,11 +142,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     `edges` has long columns src and dst. Returns (node, component).
     """
-    shared_root(edges.sparkSession)
-    current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).checkpoint()
+    current = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")), "components")
     previous = _checksum(current)
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = materialize(_small_star(_large_star(current)), "components")
         now = _checksum(current)
         if now == previous:
             break
@@ -172,20 +166,21 @@ def fire_event_clusters(df: DataFrame, window_seconds: int = 12 * 3600) -> DataF
     points = located.groupBy("satelite", "data_hora", "latitude", "longitude").agg(
         F.max("potencia_radiativa_fogo").alias("frp"), F.min("sigla_uf").alias("uf")
     )
-    # Ids must not change between uses, so the numbered detections are checkpointed.
-    shared_root(df.sparkSession)
-    numbered = with_cells(points, window_seconds).withColumn("node", F.monotonically_increasing_id()).checkpoint()
-    cell_min = numbered.groupBy("ci", "cj", "ck").agg(F.min("node").alias("hub"))
-    star = numbered.join(cell_min, ["ci", "cj", "ck"]).select(F.col("node").alias("src"), F.col("hub").alias("dst"))
-    q = neighbour_keys(numbered, half=True).alias("q")
-    r = numbered.alias("r")
+    # Ids must not change between uses, so the numbered detections are written once.
+    numbered = materialize(with_cells(points, window_seconds).withColumn("node", F.monotonically_increasing_id()),
+                           "fire_events")
+    # A cell is a clique: every detection joins its cell's hub (smallest id), and the graph
+    # only has to connect hubs of cells that hold a linked pair.
+    hubs = numbered.groupBy("ci", "cj", "ck").agg(F.min("node").alias("hub"))
+    with_hub = numbered.join(hubs, ["ci", "cj", "ck"])
+    slim = with_hub.select("ci", "cj", "ck", "latitude", "longitude", "t", "hub")
+    q = neighbour_keys(slim, half=True).alias("q")
+    r = slim.alias("r")
     cross = q.join(r, (F.col("q.ni") == F.col("r.ci")) & (F.col("q.nj") == F.col("r.cj")) & (F.col("q.nk") == F.col("r.ck")))
     cross = cross.where(linked("q", "r", window_seconds))
-    # Cells are cliques tied to their hub, so one edge per linked cell pair is enough.
-    cross_edges = cross.select(F.col("q.node").alias("src"), F.col("r.node").alias("dst"))
-    edges = star.unionByName(cross_edges).where(F.col("src") != F.col("dst"))
-    comps = connected_components(edges)
-    labelled = numbered.join(comps, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    hub_edges = cross.select(F.col("q.hub").alias("src"), F.col("r.hub").alias("dst")).distinct()
+    comps = connected_components(hub_edges).withColumnRenamed("node", "hub")
+    labelled = with_hub.join(comps, "hub", "left").withColumn("component", F.coalesce("component", "hub"))
     first = F.min(F.struct("data_hora", "latitude", "longitude"))
     events = labelled.groupBy("component").agg(
         F.min("data_hora").alias("event_start"),

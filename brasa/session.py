@@ -45,10 +45,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "brasa", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` reliably in the checkpoint folder and return the checkpointed frame."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write `df` as Parquet to a new folder under the shared root and read it back.
+
+    This cuts the lineage (a lost executor recomputes from the written files, not from the
+    start of an iterative plan) and, unlike an RDD checkpoint, keeps columnar storage with
+    pushdown and pruning for later reads.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:

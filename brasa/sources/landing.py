@@ -35,6 +35,7 @@ from brasa.functions.parsing import (
     parse_timestamp,
 )
 from brasa.schema import BRONZE_FIELDS, DETECTION_COLUMNS, INDEX_COLUMN
+from brasa.functions.timecols import seconds_between
 from brasa.session import spread
 
 # Columns of a bronze record with their type names, in output order.
@@ -253,12 +254,6 @@ def file_audit(lines: DataFrame) -> DataFrame:
     )
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from start to end (TIMESTAMP_NTZ), rounded down."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
-
-
 def late_arrivals(lines: DataFrame, lag_days: int = 5) -> DataFrame:
     """Per file (latest copy): how far its detections lag behind its arrival."""
     latest = latest_copies(lines)
