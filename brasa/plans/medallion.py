@@ -249,7 +249,7 @@ CSV_WRITE_OPTIONS = {
     "escape": '"',
     "quote": '"',
     "nullValue": "",
-    "emptyValue": '""',
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
