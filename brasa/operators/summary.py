@@ -109,3 +109,25 @@ def pivot_counts(
     aggs = [F.count_if(F.col(pivot_column) == F.lit(v)).alias(n) for v, n in zip(values, names)]
     aggs.append(F.count("*").alias(total_name))
     return df.groupBy(*keys).agg(*aggs)
+
+
+def preview(df: DataFrame, n: int, order: Sequence[Column] | None = None) -> DataFrame:
+    """Any n rows, or the first n in `order` (a top-k, not a full sort), for a quick look."""
+    if order:
+        return df.orderBy(*order).limit(n)
+    return df.limit(n)
+
+
+def sort_desc(df: DataFrame, measure: str, tie_breakers: Sequence[str]) -> DataFrame:
+    """Full sort by `measure` descending, ties by `tie_breakers` ascending with NULLs first."""
+    return df.orderBy(*ordering(measure, tie_breakers))
+
+
+def filter_code_upper(df: DataFrame, column: str, code: str | None) -> DataFrame:
+    """Rows whose stored code equals `code` upper-cased; the stored column is not folded.
+
+    None or an empty code means no filter.
+    """
+    if not code:
+        return df
+    return df.where(F.col(column) == F.lit(code.upper()))

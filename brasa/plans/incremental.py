@@ -33,11 +33,14 @@ from brasa.sources.snapshots import SnapshotTable
 def copy_versions(lines: DataFrame) -> DataFrame:
     """Every landed copy with its load number: (file_name, landed_at, header_names, load).
 
-    Copies load in order of landed_at, then file_name; the table has one row per copy.
+    Copies load in order of landed_at, then file_name; the table has one row per copy and
+    is numbered with the range-partitioned ordered key, so no single task sees every copy.
     """
+    from brasa.operators.keys import ordered_key
+
     copies = landing.copy_headers(lines)
-    order = Window.orderBy("landed_at", "file_name")
-    return copies.withColumn("load", (F.row_number().over(order) - 1).cast("bigint"))
+    numbered = ordered_key(copies, ["landed_at", "file_name"], name="load")
+    return numbered.withColumn("load", F.col("load") - 1)
 
 
 def snapshot_load(snapshots: SnapshotTable, lines: DataFrame) -> DataFrame:

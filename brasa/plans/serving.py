@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from brasa.functions.codes import is_clean_state_code
 from brasa.functions.parsing import parse_signed_int
-from brasa.operators.summary import top_k
+from brasa.operators.summary import filter_code_upper, top_k
 from brasa.plans.reports import detections, gold_summary
 from brasa.schema import DEFAULT_LIMIT, GOLD_KEYS, MAX_LIMIT, SERVING_COLUMNS
 from brasa.session import read_table
@@ -48,8 +48,7 @@ def top_hotspots(gold: DataFrame, uf: str | None = None, year: int | None = None
     Catalyst pushes to the scan; the sort and limit become a top-k.
     """
     check_limit(limit)
-    if uf:
-        gold = gold.where(F.col("sigla_uf") == F.lit(uf.upper()))
+    gold = filter_code_upper(gold, "sigla_uf", uf)
     if year:
         gold = gold.where(F.col("ano") == F.lit(int(year)))
     best = top_k(gold.select(*SERVING_COLUMNS), "total_focos", GOLD_KEYS, limit)
