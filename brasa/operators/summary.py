@@ -84,15 +84,6 @@ def top_k_per_group(
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
 
 
-def rollup_counts(df: DataFrame, keys: Sequence[str], count_name: str = "detections") -> DataFrame:
-    """Counts per full key, per key prefix and in total, with the grouping level of each row.
-
-    Uses Spark's ROLLUP, so a subtotal's NULL is told from a stored NULL by grouping_id.
-    """
-    rolled = df.rollup(*keys).agg(F.count("*").alias(count_name), F.grouping_id().alias("__gid"))
-    return rolled
-
-
 def pivot_counts(
     df: DataFrame,
     keys: Sequence[str],

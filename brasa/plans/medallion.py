@@ -22,6 +22,7 @@ import os
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,10 +95,15 @@ def bronze_ingest(pipeline: Pipeline, lines: DataFrame) -> DataFrame:
 
     Returns the bronze table read back.
     """
-    records = landing.records(lines)
-    rows = landing.typed(records).select(*BRONZE_COLUMNS)
-    bronze = tables.create_or_replace_table(rows, pipeline.bronze)
-    tables.create_or_replace_table(landing.quarantine(records), pipeline.quarantine)
+    # Both writes read the split records; persisting them (memory, spilling to disk) means
+    # every line is split once. Lost blocks are recomputed from the landed lines.
+    records = landing.records(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = landing.typed(records).select(*BRONZE_COLUMNS)
+        bronze = tables.create_or_replace_table(rows, pipeline.bronze)
+        tables.create_or_replace_table(landing.quarantine(records), pipeline.quarantine)
+    finally:
+        records.unpersist()
     return bronze
 
 

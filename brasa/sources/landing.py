@@ -40,7 +40,6 @@ from brasa.session import spread
 
 # Columns of a bronze record with their type names, in output order.
 _TYPED_COLUMNS = [(name, dtype.simpleString()) for name, dtype in BRONZE_FIELDS[2:]]
-_TYPE_NAMES = {"int": "int", "bigint": "bigint", "double": "double", "timestamp_ntz": "timestamp_ntz"}
 
 # The canonical header: the blank index cell then the 13 detection columns.
 CANONICAL_HEADER = [INDEX_COLUMN] + DETECTION_COLUMNS
@@ -276,8 +275,3 @@ def late_arrivals(lines: DataFrame, lag_days: int = 5) -> DataFrame:
         seconds_between(F.col("min_time"), F.col("landed_at")).alias("max_lag_seconds"),
         F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"),
     )
-
-
-def all_copies(lines: DataFrame) -> DataFrame:
-    """Header rows of every copy (re-deliveries included), ordered keys for loading."""
-    return copy_headers(lines)

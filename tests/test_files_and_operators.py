@@ -1,9 +1,7 @@
 """File readers, small operators, keys, sampling and approximate reports."""
 
 import math
-import os
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 

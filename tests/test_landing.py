@@ -5,7 +5,6 @@ import pytest
 
 import landing_model
 from brasa.plans import landing_reports
-from brasa.sources import landing
 from helpers import assert_same_rows, data_dir, spark_frame
 
 SCALES = ["sf0.001", "odd"]
