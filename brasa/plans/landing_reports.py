@@ -40,3 +40,20 @@ def late_arrival_report_job(spark: SparkSession, data_dir: str, lag_days: int =
 def bronze_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed bronze rows of each file's latest copy, without writing anything."""
     return landing.bronze_rows(landing_lines(spark, data_dir))
+
+
+def quarantine_summary(lines: DataFrame) -> DataFrame:
+    """Rejected records per file, reason and column (NULL for field-count rejects), with the
+    first and last line number, to track the quality of each feed over time."""
+    from pyspark.sql import functions as F
+
+    rejects = landing.quarantine(landing.records(lines))
+    return rejects.groupBy("file_name", "reason", "column_name").agg(
+        F.count("*").alias("records"),
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
+    )
+
+
+def quarantine_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarantine_summary(landing_lines(spark, data_dir))

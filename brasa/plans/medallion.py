@@ -46,7 +46,7 @@ log = logging.getLogger(__name__)
 
 
 @dataclass
-class Pipeline:
+class Medallion:
     """Where one deployment of the pipeline keeps its tables."""
 
     lake: tables.Lakehouse
@@ -56,7 +56,7 @@ class Pipeline:
     metrics: dict = field(default_factory=dict)
 
     @classmethod
-    def fresh(cls, spark: SparkSession, job: str) -> "Pipeline":
+    def fresh(cls, spark: SparkSession, job: str) -> "Medallion":
         """A new pipeline in its own run folder with uniquely named layer databases."""
         root = run_folder(spark, job)
         prefix = f"brasa_{uuid.uuid4().hex[:8]}_"
@@ -89,7 +89,7 @@ class Pipeline:
 # ---------------------------------------------------------------------------------------
 # Layer jobs
 
-def bronze_ingest(pipeline: Pipeline, lines: DataFrame) -> DataFrame:
+def bronze_ingest(pipeline: Medallion, lines: DataFrame) -> DataFrame:
     """Load the latest copy of every landed file into the bronze table, typed by the
     declared schema, and write the field-count rejects to the quarantine table.
 
@@ -107,7 +107,7 @@ def bronze_ingest(pipeline: Pipeline, lines: DataFrame) -> DataFrame:
     return bronze
 
 
-def silver_clean(pipeline: Pipeline, bronze: DataFrame, column: str = "dias_sem_chuva") -> DataFrame:
+def silver_clean(pipeline: Medallion, bronze: DataFrame, column: str = "dias_sem_chuva") -> DataFrame:
     """Null the -999 code in `column`, add a unique id and save the silver table.
 
     The coded count before cleaning and the NULL count after it are observed during the
@@ -127,7 +127,7 @@ def silver_clean(pipeline: Pipeline, bronze: DataFrame, column: str = "dias_sem_
     return silver
 
 
-def gold_load(pipeline: Pipeline, silver: DataFrame) -> DataFrame:
+def gold_load(pipeline: Medallion, silver: DataFrame) -> DataFrame:
     """Aggregate silver into gold, keep the load as a snapshot version and replace the gold
     table (rows and schema). The aggregate is computed once: the snapshot version is written
     first and the gold table is copied from those few written rows.
@@ -138,7 +138,7 @@ def gold_load(pipeline: Pipeline, silver: DataFrame) -> DataFrame:
     return tables.overwrite_table_schema(written, pipeline.gold)
 
 
-def medallion_refresh(pipeline: Pipeline, lines: DataFrame) -> DataFrame:
+def medallion_refresh(pipeline: Medallion, lines: DataFrame) -> DataFrame:
     """Rebuild bronze, silver and gold in that order; any failure stops the later layers."""
     bronze = bronze_ingest(pipeline, lines)
     silver = silver_clean(pipeline, bronze.drop("file_name", "line_no", "_c0"))
@@ -164,28 +164,28 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bronze_ingest(Pipeline.fresh(spark, "bronze_ingest"), _lines(spark, data_dir))
+    return bronze_ingest(Medallion.fresh(spark, "bronze_ingest"), _lines(spark, data_dir))
 
 
 def silver_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the detection table as the bronze input and save silver."""
-    pipeline = Pipeline.fresh(spark, "silver_clean")
+    pipeline = Medallion.fresh(spark, "silver_clean")
     return silver_clean(pipeline, detections(spark, data_dir).select(*DETECTION_COLUMNS))
 
 
 def gold_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold from the detections (silver cleaning does not touch the gold columns)."""
-    pipeline = Pipeline.fresh(spark, "gold_summary")
+    pipeline = Medallion.fresh(spark, "gold_summary")
     return gold_load(pipeline, detections(spark, data_dir))
 
 
 def medallion_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return medallion_refresh(Pipeline.fresh(spark, "medallion_refresh"), _lines(spark, data_dir))
+    return medallion_refresh(Medallion.fresh(spark, "medallion_refresh"), _lines(spark, data_dir))
 
 
 def gold_summary_normalized_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold over the landed files after normalising state codes and biome names."""
-    pipeline = Pipeline.fresh(spark, "gold_summary_normalized")
+    pipeline = Medallion.fresh(spark, "gold_summary_normalized")
     bronze = bronze_ingest(pipeline, _lines(spark, data_dir))
     normalized = normalize_keys(bronze.drop("file_name", "line_no", "_c0"))
     silver = tables.create_or_replace_table(normalized, pipeline.lake.table("silver", "queimadas_normalized"))
@@ -194,34 +194,34 @@ def gold_summary_normalized_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def create_or_replace_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the detections as a named bronze table, replacing any table of that name."""
-    pipeline = Pipeline.fresh(spark, "create_or_replace_table")
+    pipeline = Medallion.fresh(spark, "create_or_replace_table")
     return tables.create_or_replace_table(detections(spark, data_dir), pipeline.bronze)
 
 
 def table_overwrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the silver table's rows with the cleaned detections, keeping its schema."""
-    pipeline = Pipeline.fresh(spark, "table_overwrite")
+    pipeline = Medallion.fresh(spark, "table_overwrite")
     cleaned = surrogate_key(cleaning.replace_sentinel(detections(spark, data_dir), ["dias_sem_chuva"]), "id")
     return tables.overwrite_table(cleaned, pipeline.silver)
 
 
 def table_overwrite_schema_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Replace the gold table's rows and schema, stored as Parquet or JSON."""
-    pipeline = Pipeline.fresh(spark, "table_overwrite_schema")
+    pipeline = Medallion.fresh(spark, "table_overwrite_schema")
     tables.overwrite_table_schema(gold_summary(detections(spark, data_dir)).select(*GOLD_COLUMNS), pipeline.gold, fmt)
     return tables.read_back(spark, pipeline.gold, GOLD_SCHEMA)
 
 
 def promote_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the detections in bronze, then move the table to silver under a new name."""
-    pipeline = Pipeline.fresh(spark, "promote_table")
+    pipeline = Medallion.fresh(spark, "promote_table")
     tables.create_or_replace_table(detections(spark, data_dir), pipeline.bronze)
     return tables.promote_table(spark, pipeline.bronze, pipeline.lake.table("silver", "queimadas_promoted"))
 
 
 def table_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the gold table built from the detections."""
-    pipeline = Pipeline.fresh(spark, "table_detail")
+    pipeline = Medallion.fresh(spark, "table_detail")
     tables.overwrite_table_schema(gold_summary(detections(spark, data_dir)).select(*GOLD_COLUMNS), pipeline.gold)
     return tables.table_detail(spark, pipeline.gold)
 

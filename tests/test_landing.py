@@ -65,3 +65,13 @@ def test_file_audit_records_add_up(spark):
         assert r.records == r.loaded + r.quarantined
         assert r.copies >= 1
         assert r.first_landed <= r.last_landed
+
+
+def test_quarantine_summary_adds_up(spark):
+    lines = _lines("odd")
+    got = landing_reports.quarantine_summary_job(spark, data_dir("odd")).collect()
+    expected = {}
+    for file_name, _line_no, column, reason, _text in landing_model.quarantine(lines):
+        key = (file_name, reason, column)
+        expected[key] = expected.get(key, 0) + 1
+    assert {(r.file_name, r.reason, r.column_name): r.records for r in got} == expected

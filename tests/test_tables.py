@@ -105,7 +105,7 @@ def test_snapshots_keep_each_version_with_its_schema(spark, rows):
 
 
 def test_failed_silver_write_stops_refresh_and_keeps_gold(spark, rows, monkeypatch):
-    pipeline = medallion.Pipeline.fresh(spark, "refresh-fail-test")
+    pipeline = medallion.Medallion.fresh(spark, "refresh-fail-test")
     lines = fixture_rows.landing_lines(spark)
     before = medallion.medallion_refresh(pipeline, lines).collect()
     original = medallion.silver_clean
@@ -120,7 +120,7 @@ def test_failed_silver_write_stops_refresh_and_keeps_gold(spark, rows, monkeypat
 
 
 def test_refresh_twice_gives_the_same_gold_and_reports_counts(spark):
-    pipeline = medallion.Pipeline.fresh(spark, "refresh-twice-test")
+    pipeline = medallion.Medallion.fresh(spark, "refresh-twice-test")
     lines = fixture_rows.landing_lines(spark)
     first = sorted(map(tuple, medallion.medallion_refresh(pipeline, lines).collect()), key=str)
     assert pipeline.metrics == {"sentinel_before": 4, "null_after": 5}
@@ -130,7 +130,7 @@ def test_refresh_twice_gives_the_same_gold_and_reports_counts(spark):
 
 
 def test_header_only_input_gives_empty_tables(spark):
-    pipeline = medallion.Pipeline.fresh(spark, "empty-test")
+    pipeline = medallion.Medallion.fresh(spark, "empty-test")
     lines = fixture_rows.landing_lines(spark, fixture_rows.CSV_LINES[:1])
     gold = medallion.medallion_refresh(pipeline, lines)
     assert gold.count() == 0 and gold.columns == GOLD_COLUMNS
@@ -139,11 +139,11 @@ def test_header_only_input_gives_empty_tables(spark):
 
 
 def test_silver_clean_laws(spark, rows):
-    pipeline = medallion.Pipeline.fresh(spark, "silver-law-test")
+    pipeline = medallion.Medallion.fresh(spark, "silver-law-test")
     silver = medallion.silver_clean(pipeline, rows)
     assert silver.count() == 8
     assert silver.select("id").distinct().count() == 8 and silver.where("id IS NULL").count() == 0
-    again = medallion.silver_clean(medallion.Pipeline.fresh(spark, "silver-law-test"), silver.drop("id"))
+    again = medallion.silver_clean(medallion.Medallion.fresh(spark, "silver-law-test"), silver.drop("id"))
     assert again.drop("id").exceptAll(silver.drop("id")).count() == 0
 
 
