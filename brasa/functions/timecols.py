@@ -30,3 +30,18 @@ def epoch_seconds(ts: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from `start` to `end`, rounded down."""
     return F.floor((epoch_micros(end) - epoch_micros(start)) / F.lit(MICROS_PER_SECOND)).cast("bigint")
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal holding the wall-clock value of a naive `datetime`.
+
+    Built from its ISO text, so neither the Python process zone nor the session zone can
+    shift it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def hour_start(ts: Column) -> Column:
+    """`ts` truncated to the hour, from its calendar parts (date_trunc would pass through the
+    session zone and move values inside a daylight-saving gap)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

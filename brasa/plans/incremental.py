@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brasa.functions.timecols import ntz_literal
 from brasa.operators import cleaning
 from brasa.plans.reports import detections
 from brasa.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, DETECTION_COLUMNS, DETECTION_IDENTITY
@@ -119,7 +120,7 @@ class IncrementalBronze:
         """
         copies = landing.copy_headers(lines)
         if landed_until is not None:
-            copies = copies.where(F.col("landed_at") <= F.lit(landed_until))
+            copies = copies.where(F.col("landed_at") <= ntz_literal(landed_until))
         fresh = copies.join(self.manifest().select("file_name"), "file_name", "left_anti")
         first = Window.partitionBy("file_name").orderBy("landed_at")
         fresh = fresh.withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n")
@@ -143,7 +144,7 @@ class IncrementalBronze:
             raise RuntimeError("run stopped before its commit")
         committed = pending.select(
             "file_name", "landed_at", F.lit(run_id).alias("run_id"),
-            F.lit(datetime.datetime.now()).cast("timestamp_ntz").alias("committed_at"),
+            ntz_literal(datetime.datetime.now()).alias("committed_at"),
         )
         committed.write.mode("append").parquet(self.manifest_path)
         return {"rows": loaded.get["rows"], "run_id": run_id}
@@ -276,8 +277,8 @@ def silver_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = SilverUpsert(spark, run_folder(spark, "silver_upsert"))
     cut = arrival_cutoffs(lines, 2)
     if cut:
-        silver.merge(rows.where(F.col("landed_at") <= F.lit(cut[0])))
-        later = rows.where(F.col("landed_at") > F.lit(cut[0]))
+        silver.merge(rows.where(F.col("landed_at") <= ntz_literal(cut[0])))
+        later = rows.where(F.col("landed_at") > ntz_literal(cut[0]))
     else:
         later = rows
     silver.merge(later)

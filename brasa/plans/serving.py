@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from brasa.functions.codes import is_clean_state_code
 from brasa.functions.parsing import parse_signed_int
+from brasa.functions.timecols import hour_start
 from brasa.operators.summary import filter_code_upper, top_k
 from brasa.plans.reports import detections, gold_summary
 from brasa.schema import DEFAULT_LIMIT, GOLD_KEYS, MAX_LIMIT, SERVING_COLUMNS
@@ -121,7 +122,7 @@ def request_popularity(requests: DataFrame) -> DataFrame:
 def requests_per_hour(requests: DataFrame) -> DataFrame:
     """Per hour: requests, refused requests and distinct callers."""
     parsed = parse_requests(requests)
-    hour = F.date_trunc("hour", F.col("requested_at")).cast("timestamp_ntz")
+    hour = hour_start(F.col("requested_at"))
     return parsed.groupBy(hour.alias("hour_start")).agg(
         F.count("*").alias("requests"),
         F.count_if(~F.col("valid")).alias("invalid"),

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brasa.functions.timecols import ntz_literal
+
 AUDIT_FIELDS = [
     T.StructField("version", T.LongType(), False),
     T.StructField("operation", T.StringType(), True),
@@ -115,7 +117,7 @@ class SnapshotTable:
             )
         loaded_at = datetime.datetime.now()
         rows = counts.withColumn("operation", F.lit(operation)).withColumn(
-            "loaded_at", F.lit(loaded_at).cast("timestamp_ntz")
+            "loaded_at", ntz_literal(loaded_at)
         ).withColumn("schema_json", F.lit(row_schema))
         self._append_audit(rows)
 
