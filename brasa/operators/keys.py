@@ -6,12 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # monotonically_increasing_id puts the partition index in the upper 31 bits and the row's
 # position within its partition in the lower 33 bits.
 _POSITION_BITS = 33
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def surrogate_key(df: DataFrame, name: str = "id") -> DataFrame:
     """Append a unique, non-NULL 64-bit key. Values depend on partitioning and need not be
     consecutive; no shuffle and no extra pass."""
@@ -44,10 +49,9 @@ def ordered_key(
     part = "__brasa_part"
     keyed = df.withColumn(tie, F.monotonically_increasing_id())
     range_cols = _sort_orders(list(order_by) + [tie])
-    if num_partitions:
-        spread = keyed.repartitionByRange(num_partitions, *range_cols)
-    else:
-        spread = keyed.repartitionByRange(*range_cols)
+    # An explicit partition count keeps adaptive execution from coalescing the range
+    # partitions, so both readers of the shuffle see the same partition layout.
+    spread = keyed.repartitionByRange(num_partitions or _shuffle_partitions(df), *range_cols)
     local = spread.sortWithinPartitions(*range_cols).withColumn(pos, F.monotonically_increasing_id())
     local = local.withColumn(part, F.shiftright(F.col(pos), _POSITION_BITS)).withColumn(
         pos, F.col(pos).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
@@ -77,3 +81,37 @@ def consecutive_key(df: DataFrame, name: str = "id") -> DataFrame:
     offsets = counts.select(part, F.coalesce(F.sum("__brasa_n").over(before), F.lit(0)).alias("__brasa_offset"))
     numbered = local.join(F.broadcast(offsets), part, "inner")
     return numbered.select(*df.columns, (F.col("__brasa_offset") + F.col(pos)).cast("bigint").alias(name))
+
+
+def running_total(df: DataFrame, order_by: Sequence[str | Column], value: str, name: str = "running",
+                  num_partitions: int | None = None) -> DataFrame:
+    """Append the inclusive running sum of the non-negative integer `value` in a global order.
+
+    A two-level scan: rows are range-partitioned and sorted on the order (plus an input
+    position tie-breaker); each partition's own running sum is taken over its Arrow batches
+    in order, and the sums of all earlier partitions (a table of one row per partition)
+    are added through a broadcast join. No task ever holds more than its range partition.
+    """
+    tie = "__brasa_tie"
+    part = "__brasa_part"
+    local_sum = "__brasa_local"
+    keyed = df.withColumn(tie, F.monotonically_increasing_id())
+    cols = _sort_orders(list(order_by) + [tie])
+    ranged = keyed.repartitionByRange(num_partitions or _shuffle_partitions(df), *cols).sortWithinPartitions(*cols)
+    tagged = ranged.withColumn(part, F.spark_partition_id())
+    schema = T.StructType(tagged.schema.fields + [T.StructField(local_sum, T.LongType(), False)])
+
+    def scan(batches):
+        carry = 0
+        for batch in batches:
+            sums = batch[value].astype("int64").cumsum() + carry
+            if len(sums):
+                carry = int(sums.iloc[-1])
+            yield batch.assign(**{local_sum: sums})
+
+    local = tagged.mapInPandas(scan, schema)
+    totals = tagged.groupBy(part).agg(F.sum(value).alias("__brasa_total"))
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(part, F.coalesce(F.sum("__brasa_total").over(before), F.lit(0)).alias("__brasa_offset"))
+    joined = local.join(F.broadcast(offsets), part, "inner")
+    return joined.select(*df.columns, (F.col("__brasa_offset") + F.col(local_sum)).cast("bigint").alias(name))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from brasa.functions.codes import grid_floor, is_clean_state_code, normalize_state_code
 from brasa.functions.timecols import seconds_between
 from brasa.operators import cleaning
-from brasa.operators.keys import ordered_key
+from brasa.operators.keys import ordered_key, running_total
 from brasa.operators.summary import group_summary, pivot_counts, top_k_per_group
 from brasa.schema import DETECTION_COLUMNS, GOLD_KEYS, MEASURE_COLUMNS, NUMERIC_COLUMNS
 from brasa.session import read_table
@@ -550,21 +550,25 @@ def exact_frp_quantiles(df: DataFrame, probabilities=(0.5, 0.9), names=("median"
     """Exact order statistics of radiative power per biome: the ceil(p*n)-th smallest value.
 
     Values are first counted per (biome, value), which partial aggregation shrinks to the
-    distinct values; a running count over those distinct values per biome then locates each
-    rank. The window holds distinct values only and spills to disk when large.
+    distinct values. A distributed running count over (biome, value) order then places
+    every distinct value's rank range; subtracting the counts of earlier biomes (one row per
+    biome) makes the ranks per biome, and each wanted rank is found by a filter. No task
+    holds a whole biome.
     """
     v = "potencia_radiativa_fogo"
     per_value = df.where(F.col(v).isNotNull()).groupBy("bioma", v).agg(F.count("*").alias("n"))
-    w = Window.partitionBy("bioma").orderBy(v).rowsBetween(Window.unboundedPreceding, 0)
-    cum = per_value.withColumn("upto", F.sum("n").over(w)).withColumn(
-        "total", F.sum("n").over(Window.partitionBy("bioma"))
-    )
+    ranked = running_total(per_value, [F.col("bioma").asc_nulls_first(), F.col(v).asc()], "n", "upto")
+    totals = per_value.groupBy(F.col("bioma").alias("b")).agg(F.sum("n").alias("total"))
+    earlier = Window.orderBy(F.col("b").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("before", F.coalesce(F.sum("total").over(earlier), F.lit(0)))
+    joined = ranked.join(offsets, ranked["bioma"].eqNullSafe(offsets["b"])).drop("b")
+    local = joined.withColumn("upto", F.col("upto") - F.col("before"))
     aggs = [F.first("total").alias("values")]
     for p, name in zip(probabilities, names):
         target = F.ceil(F.col("total") * F.lit(p))
         hit = (F.col("upto") >= target) & (F.col("upto") - F.col("n") < target)
         aggs.append(F.max(F.when(hit, F.col(v))).alias(name))
-    return cum.groupBy("bioma").agg(*aggs).select(
+    return local.groupBy("bioma").agg(*aggs).select(
         "bioma", F.col("values").cast("bigint").alias("values"), *names
     )
 

@@ -118,3 +118,22 @@ def test_cache_prefix_answers_valid_requests(spark):
     cached = [tuple(r)[3:] for r in cache.where("uf_filter = 'PA' AND year_filter = 2020").orderBy("pos").limit(7).collect()]
     direct = [tuple(r)[1:] for r in serving.top_hotspots(gold, "pa", 2020, 7).orderBy("pos").collect()]
     assert cached == direct
+
+
+def test_running_total_equals_a_plain_cumulative_sum(spark):
+    # Made-up counts with repeated keys and NULL groups.
+    rows = [(None if i % 17 == 0 else f"g{i % 3}", (i * 7) % 11, (i * 5) % 4) for i in range(500)]
+    df = spark.createDataFrame(rows, "g string, v int, n long").repartition(5)
+    got = keys.running_total(df, [F.col("g").asc_nulls_first(), F.col("v").asc()], "n", "upto", num_partitions=6)
+    out = sorted(((r.g is not None, r.g or "", r.v, r.upto) for r in got.collect()))
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1]))
+    # Rows tied on (g, v) may take their running sums in any order; compare per tie group.
+    expected, total = {}, 0
+    for g, v, n in ordered:
+        total += n
+        expected.setdefault((g is not None, g or "", v), []).append(total)
+    groups = {}
+    for key0, key1, v, upto in out:
+        groups.setdefault((key0, key1, v), []).append(upto)
+    assert {k: max(x) for k, x in groups.items()} == {k: max(x) for k, x in expected.items()}
+    assert {k: len(x) for k, x in groups.items()} == {k: len(x) for k, x in expected.items()}
