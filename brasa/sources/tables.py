@@ -57,7 +57,7 @@ class Lakehouse:
 
 def table_exists(spark: SparkSession, qualified: str) -> bool:
     db, name = [p.strip("`") for p in qualified.split(".", 1)]
-    return spark.catalog.tableExists(name, db)
+    return spark.catalog.tableExists(f"`{db}`.`{name}`")
 
 
 def _staged_write(df: DataFrame, target: str, fmt: str, partition_by=None) -> None:
