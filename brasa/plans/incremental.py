@@ -113,11 +113,19 @@ class IncrementalBronze:
         self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.manifest_path)
         return self.spark.read.schema(schema).parquet(self.manifest_path)
 
-    def run(self, lines: DataFrame, landed_until=None, fail_before_commit: bool = False) -> dict:
+    def run(self, lines: DataFrame, landed_until=None, fail_before_commit: bool = False,
+            arrival_ordered: bool = False) -> dict:
         """Load every copy landed by `landed_until` (default: all) whose file is new.
 
-        Returns counts for the run. With nothing new the run writes nothing.
+        With `arrival_ordered` the lines table is taken to be an arrival log (copies appear
+        in it in landed_at order), so only copies landed after the newest committed one are
+        read; the filter reaches the Parquet scan and prunes old row groups. Returns counts
+        for the run. With nothing new the run writes nothing.
         """
+        if arrival_ordered:
+            newest = self.manifest().agg(F.max("landed_at").alias("m")).first().m
+            if newest is not None:
+                lines = lines.where(F.col("landed_at") > ntz_literal(newest))
         copies = landing.copy_headers(lines)
         if landed_until is not None:
             copies = copies.where(F.col("landed_at") <= ntz_literal(landed_until))
@@ -177,12 +185,12 @@ def incremental_bronze_append_job(spark: SparkSession, data_dir: str) -> DataFra
     for i, cut in enumerate(cutoffs):
         if i == 0:
             try:
-                bronze.run(lines, cut, fail_before_commit=True)
+                bronze.run(lines, cut, fail_before_commit=True, arrival_ordered=True)
             except RuntimeError:
                 pass
-        bronze.run(lines, cut)
-    bronze.run(lines)
-    bronze.run(lines)
+        bronze.run(lines, cut, arrival_ordered=True)
+    bronze.run(lines, arrival_ordered=True)
+    bronze.run(lines, arrival_ordered=True)
     return bronze.table()
 
 

@@ -214,3 +214,17 @@ def test_month_reload_leaves_other_months(spark, rows, tmp_path):
     assert sorted(map(tuple, before), key=str) == sorted(map(tuple, after), key=str)
     ids = [r.id for r in spark.read.parquet(path).collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_arrival_ordered_runs_give_the_same_bronze(spark):
+    from helpers import data_dir
+    from brasa.plans import landing_reports
+
+    lines = spark.read.parquet(f"{data_dir('sf0.01')}/landing_lines.parquet")
+    bronze = incremental.IncrementalBronze(spark, run_folder(spark, "incremental-ordered-test"))
+    for cut in incremental.arrival_cutoffs(lines, 3):
+        bronze.run(lines, cut, arrival_ordered=True)
+    bronze.run(lines, arrival_ordered=True)
+    got = bronze.table()
+    ref = landing_reports.bronze_rows_job(spark, data_dir("sf0.01"))
+    assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0
