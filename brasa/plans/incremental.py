@@ -66,17 +66,20 @@ def bronze_snapshots(spark: SparkSession, root: str) -> SnapshotTable:
 
 
 def snapshot_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landed copy in arrival order as a bronze version; returns the audit."""
     snapshots = bronze_snapshots(spark, run_folder(spark, "snapshot_load"))
     return snapshot_load(snapshots, read_table(spark, data_dir, "landing_lines"))
 
 
 def snapshot_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze loads, newest first: version, operation, rows written and load time."""
     snapshots = bronze_snapshots(spark, run_folder(spark, "snapshot_history"))
     snapshot_load(snapshots, read_table(spark, data_dir, "landing_lines"))
     return snapshots.history().select("version", "operation", "num_rows", "loaded_at")
 
 
 def snapshot_as_of_job(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """Bronze as it was at `version` (default: the latest), with that version's schema."""
     snapshots = bronze_snapshots(spark, run_folder(spark, "snapshot_as_of"))
     snapshot_load(snapshots, read_table(spark, data_dir, "landing_lines"))
     return snapshots.as_of(version).select(*BRONZE_COLUMNS)
@@ -178,7 +181,11 @@ def arrival_cutoffs(lines: DataFrame, parts: int = 3) -> list:
 
 
 def incremental_bronze_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs split by arrival time, one of them stopped before its commit and rerun."""
+    """Append newly landed files to bronze run by run, each file exactly once.
+
+    The runs are split by arrival time; the first is stopped before its commit and redone,
+    and two final runs find nothing new. Returns the committed bronze rows.
+    """
     lines = read_table(spark, data_dir, "landing_lines")
     bronze = IncrementalBronze(spark, run_folder(spark, "incremental_bronze_append"))
     cutoffs = arrival_cutoffs(lines)
@@ -340,6 +347,8 @@ def busiest_month(df: DataFrame) -> tuple[int, int]:
 
 
 def silver_month_reload_job(spark: SparkSession, data_dir: str, ano: int | None = None, mes: int | None = None) -> DataFrame:
+    """Rebuild one stamped month (default: the busiest) of a silver table partitioned by
+    (ano, mes), leaving every other month untouched; returns the reloaded month."""
     df = detections(spark, data_dir)
     path = os.path.join(run_folder(spark, "silver_month_reload"), "silver_by_month")
     build_partitioned_silver(df, path)

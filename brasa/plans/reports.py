@@ -574,6 +574,7 @@ def exact_frp_quantiles(df: DataFrame, probabilities=(0.5, 0.9), names=("median"
 
 
 def exact_frp_median(df: DataFrame) -> DataFrame:
+    """Exact lower median and 90th percentile of radiative power per biome."""
     return exact_frp_quantiles(df, (0.5, 0.9), ("median", "p90"))
 
 

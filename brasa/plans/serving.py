@@ -100,6 +100,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 
 def request_validation(requests: DataFrame) -> DataFrame:
+    """Per logged request: the parsed filter values and, when refused, why."""
     return parse_requests(requests).select("request_id", "uf_value", "year_value", "limit_value", "valid", "reason")
 
 
