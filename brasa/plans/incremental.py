@@ -139,7 +139,7 @@ class IncrementalBronze:
         # The run's file list is written once and read back, so every later step sees the
         # same files and the copy headers are not recomputed.
         pending_path = os.path.join(self.root, "pending", f"run_id={run_id}")
-        fresh.write.mode("overwrite").parquet(pending_path)
+        fresh.write.mode("errorifexists").parquet(pending_path)
         pending = self.spark.read.parquet(pending_path)
         if pending.isEmpty():
             return {"files": 0, "run_id": None}
@@ -147,8 +147,8 @@ class IncrementalBronze:
         rows = landing.typed(records).select(*BRONZE_COLUMNS)
         loaded = Observation(f"incremental_{run_id}")
         rows = rows.observe(loaded, F.count(F.lit(1)).alias("rows"))
-        rows.write.mode("overwrite").parquet(os.path.join(self.rows_path, f"run_id={run_id}"))
-        landing.field_count_rejects(records).write.mode("overwrite").parquet(
+        rows.write.mode("errorifexists").parquet(os.path.join(self.rows_path, f"run_id={run_id}"))
+        landing.field_count_rejects(records).write.mode("errorifexists").parquet(
             os.path.join(self.quarantine_path, f"run_id={run_id}")
         )
         if fail_before_commit:

@@ -235,10 +235,14 @@ def gold_json_records(gold: DataFrame) -> DataFrame:
     return gold.select(*GOLD_KEYS, record.alias("record"))
 
 
-def gold_json_export(gold: DataFrame, path: str) -> DataFrame:
-    """Write the gold records as JSON lines at `path`, replacing earlier output."""
+def gold_json_export(gold: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write the gold records as JSON lines at `path`.
+
+    Earlier output at `path` is replaced only when the caller asks with `replace=True`;
+    otherwise an existing path is an error, so nothing is overwritten by accident.
+    """
     records = gold_json_records(gold)
-    records.select("record").write.mode("overwrite").text(path)
+    records.select("record").write.mode("overwrite" if replace else "errorifexists").text(path)
     return records
 
 
@@ -274,11 +278,14 @@ def source_extract(df: DataFrame, n: int = 10_000) -> DataFrame:
     return kept.coalesce(1).select(F.monotonically_increasing_id().alias("_c0"), *DETECTION_COLUMNS)
 
 
-def source_extract_csv(df: DataFrame, path: str, n: int = 10_000) -> DataFrame:
-    """Write the bounded extract as one CSV file with a blank first header cell."""
+def source_extract_csv(df: DataFrame, path: str, n: int = 10_000, replace: bool = False) -> DataFrame:
+    """Write the bounded extract as one CSV file with a blank first header cell.
+
+    Earlier output at `path` is replaced only with `replace=True`.
+    """
     extract = source_extract(df, n)
     out = extract.withColumnRenamed("_c0", "")
-    out.coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    out.coalesce(1).write.mode("overwrite" if replace else "errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
     return extract
 
 

@@ -3,8 +3,10 @@
 Stock Spark without a transactional table format loses a table when an in-place overwrite
 fails half-way, and refuses to overwrite a table it is reading from. Every replace here is
 a *staged replace*: the new rows are saved as a uniquely named table in the same database,
-and only after that write succeeded is the old table dropped and the staged one renamed to
-the target name. A failed write therefore leaves the old table readable and a retry works.
+and only after that write succeeded is the old table renamed aside (to `_retired_<name>_<id>`)
+and the staged one renamed to the target name. A failed write therefore leaves the old table
+readable, a retry works, and no stored data is ever deleted: retired tables stay readable
+until their owner drops them.
 
 Each layer is a database created with an explicit LOCATION under a root folder, so managed
 tables live in shared storage and stay readable by path after the session ends.
@@ -71,12 +73,26 @@ def _staged_write(df: DataFrame, target: str, fmt: str, partition_by=None) -> No
     try:
         writer.saveAsTable(stage)
     except Exception:
+        # The staging table was created by this call; remove its catalog entry.
         spark.sql(f"DROP TABLE IF EXISTS {stage}")
         raise
-    spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
+    retire(spark, f"`{db}`.`{name}`")
     spark.sql(f"ALTER TABLE {stage} RENAME TO `{db}`.`{name}`")
 
 
+def retire(spark: SparkSession, qualified: str) -> str | None:
+    """Rename an existing table aside so its name is free; its data is kept.
+
+    Returns the retired name, or None when there was no such table.
+    """
+    if not table_exists(spark, qualified):
+        return None
+    db, name = [p.strip("`") for p in qualified.split(".", 1)]
+    retired = f"`{db}`.`_retired_{name}_{uuid.uuid4().hex[:10]}`"
+    spark.sql(f"ALTER TABLE {qualified} RENAME TO {retired}")
+    return retired
+
+
 def create_or_replace_table(df: DataFrame, target: str, fmt: str = "parquet", partition_by=None) -> DataFrame:
     """Store `df` as `target`, replacing any table of that name, its rows and schema.
 
@@ -121,7 +137,8 @@ def promote_table(spark: SparkSession, source: str, target: str) -> DataFrame:
 
     Within one database this is a catalog rename. Across databases the rows are copied (a
     staged write), the target's row count is checked against the source's, and only then is
-    the source dropped. An existing target raises and leaves both tables as they were.
+    the source name freed (the source table is retired, its data kept). An existing target
+    raises and leaves both tables as they were.
     """
     if table_exists(spark, target):
         raise ValueError(f"target table {target} already exists")
@@ -138,9 +155,9 @@ def promote_table(spark: SparkSession, source: str, target: str) -> DataFrame:
     expected = spark.table(source).count()
     copied = spark.table(target).count()
     if expected != copied:
-        spark.sql(f"DROP TABLE IF EXISTS {target}")
+        retire(spark, target)
         raise RuntimeError(f"copy of {source} has {copied} rows, expected {expected}; source kept")
-    spark.sql(f"DROP TABLE {source}")
+    retire(spark, source)
     return spark.table(target)
 
 

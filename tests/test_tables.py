@@ -228,3 +228,22 @@ def test_arrival_ordered_runs_give_the_same_bronze(spark):
     got = bronze.table()
     ref = landing_reports.bronze_rows_job(spark, data_dir("sf0.01"))
     assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0
+
+
+def test_replaced_and_promoted_tables_keep_their_data_under_a_retired_name(spark, lake, rows):
+    target = lake.table("bronze", "keep")
+    tables.create_or_replace_table(rows, target)
+    tables.create_or_replace_table(rows.where("ano = 2023"), target)
+    db = target.split(".")[0].strip("`")
+    retired = [t.name for t in spark.catalog.listTables(db) if t.name.startswith("_retired_keep_")]
+    assert len(retired) == 1 and spark.table(f"`{db}`.`{retired[0]}`").count() == 8
+
+
+def test_exports_refuse_to_overwrite_unless_asked(spark, rows, tmp_path):
+    out = str(tmp_path / "gold_json")
+    gold = reports.gold_summary(rows)
+    medallion.gold_json_export(gold, out)
+    with pytest.raises(Exception):
+        medallion.gold_json_export(gold, out)
+    medallion.gold_json_export(gold.where("ano = 2023"), out, replace=True)
+    assert spark.read.text(out).count() == 2
