@@ -1,14 +1,15 @@
 """Versioned snapshots of a table: every load stays readable, with an audit of loads.
 
 Layout under the snapshot root:
-    versions/version=<n>/   the rows of load n, in Parquet, with that load's own schema
+    versions/<attempt>/     the rows of one load attempt, in Parquet, with its own schema
     audit/                  one row per committed load: version, operation, num_rows,
-                            loaded_at, plus optional descriptive columns
+                            loaded_at, schema, the folder holding its rows, plus optional
+                            descriptive columns
 
-A load writes its version folder first and appends its audit row only after the write
-succeeded, so a failed load never becomes visible: reads go through the audit and reject
-versions it does not list. Version folders are written in overwrite mode, so a retry after
-a failed load replaces the half-written folder. One writer at a time is assumed.
+A load writes a new, uniquely named folder first and appends its audit row only after the
+write succeeded, so a failed load never becomes visible: reads go through the audit and
+reject versions it does not list. A retry after a failed load writes another new folder,
+so nothing is ever overwritten. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import datetime
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ AUDIT_FIELDS = [
     T.StructField("num_rows", T.LongType(), True),
     T.StructField("loaded_at", T.TimestampNTZType(), True),
     T.StructField("schema_json", T.StringType(), True),
+    T.StructField("location", T.StringType(), True),
 ]
 
 
@@ -46,8 +49,8 @@ class SnapshotTable:
     def audit_path(self) -> str:
         return os.path.join(self.root, "audit")
 
-    def version_path(self, version: int) -> str:
-        return os.path.join(self.root, "versions", f"version={int(version)}")
+    def _new_folder(self, label: str) -> str:
+        return os.path.join(self.root, "versions", f"{label}-{uuid.uuid4().hex[:12]}")
 
     def _audit_schema(self) -> T.StructType:
         return T.StructType(AUDIT_FIELDS + self.extra_fields)
@@ -82,11 +85,12 @@ class SnapshotTable:
         version = 0 if previous is None else previous + 1
         observation = Observation(f"snapshot_{version}")
         observed = df.observe(observation, F.count(F.lit(1)).alias("num_rows"))
-        observed.write.mode("overwrite").parquet(self.version_path(version))
+        location = self._new_folder(f"version{version}")
+        observed.write.mode("errorifexists").parquet(location)
         num_rows = observation.get["num_rows"]
         loaded_at = datetime.datetime.now()
         values = {"version": version, "operation": operation, "num_rows": num_rows, "loaded_at": loaded_at,
-                  "schema_json": df.schema.json()}
+                  "schema_json": df.schema.json(), "location": location}
         values.update(extra)
         row = self.spark.createDataFrame([tuple(values.get(f.name) for f in self._audit_schema().fields)],
                                          self._audit_schema())
@@ -103,12 +107,11 @@ class SnapshotTable:
         """
         previous = self.latest_version()
         start = 0 if previous is None else previous + 1
-        base = os.path.join(self.root, "versions")
+        base = self._new_folder("batch")
         row_schema = df.drop(version_col).schema.json()
         (df.withColumn("version", F.col(version_col) + F.lit(start)).drop(version_col)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(base))
-        written = self.spark.read.parquet(base).where(F.col("version") >= start)
+         .write.mode("errorifexists").partitionBy("version").parquet(base))
+        written = self.spark.read.parquet(base)
         counts = written.groupBy("version").agg(F.count("*").alias("num_rows"))
         if describe is not None:
             info = describe.withColumn("version", F.col(version_col) + F.lit(start)).drop(version_col)
@@ -118,7 +121,8 @@ class SnapshotTable:
         loaded_at = datetime.datetime.now()
         rows = counts.withColumn("operation", F.lit(operation)).withColumn(
             "loaded_at", ntz_literal(loaded_at)
-        ).withColumn("schema_json", F.lit(row_schema))
+        ).withColumn("schema_json", F.lit(row_schema)).withColumn(
+            "location", F.concat(F.lit(base + "/version="), F.col("version").cast("string")))
         self._append_audit(rows)
 
     def as_of(self, version: int | None = None) -> DataFrame:
@@ -127,10 +131,11 @@ class SnapshotTable:
             version = self.latest_version()
             if version is None:
                 raise UnknownVersionError("no version has been committed")
-        found = self.audit().where(F.col("version") == int(version)).select("num_rows", "schema_json").collect()
+        found = self.audit().where(F.col("version") == int(version)).select(
+            "num_rows", "schema_json", "location").collect()
         if not found:
             raise UnknownVersionError(f"version {version} is not in the audit")
         schema = T.StructType.fromJson(json.loads(found[0].schema_json))
         if not found[0].num_rows:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.version_path(version))
+        return self.spark.read.schema(schema).parquet(found[0].location)
