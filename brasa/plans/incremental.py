@@ -274,7 +274,7 @@ class SilverUpsert:
         out = merged.observe(stats, F.count_if(inserted).alias("inserted"), F.count_if(updated).alias("updated"))
         out = out.select("bucket", *DETECTION_IDENTITY, "p.*")
         staging = f"{self.path}_staging_{uuid.uuid4().hex[:8]}"
-        out.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+        out.write.mode("errorifexists").partitionBy("bucket").parquet(staging)
         (self.spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.path))
         return {"inserted": stats.get["inserted"], "updated": stats.get["updated"]}
@@ -337,7 +337,7 @@ def build_partitioned_silver(df: DataFrame, path: str) -> None:
     keyed = consecutive_key(cleaned, "_n").withColumn(
         "id", month_id_base(F.col("ano"), F.col("mes")) + F.col("_n")
     ).drop("_n")
-    keyed.write.mode("overwrite").partitionBy("ano", "mes").parquet(path)
+    keyed.write.mode("errorifexists").partitionBy("ano", "mes").parquet(path)
 
 
 def busiest_month(df: DataFrame) -> tuple[int, int]:
