@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brasa.session import materialize
+
 # monotonically_increasing_id puts the partition index in the upper 31 bits and the row's
 # position within its partition in the lower 33 bits.
 _POSITION_BITS = 33
 
+_PART, _POS, _OFFSET = "__brasa_part", "__brasa_pos", "__brasa_offset"
+
 
 def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -28,6 +32,27 @@ def _sort_orders(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
 
 
+def _stored_positions(df: DataFrame, job: str) -> tuple[DataFrame, DataFrame]:
+    """The rows with their partition and position in it, and each partition's offset.
+
+    Both come from one stored copy: Spark would otherwise plan the counts as a second shuffle
+    with its own sampled bounds, and the offsets would not fit the rows. The offset table has
+    one row per partition, whatever the number of rows.
+    """
+    local = df.withColumn(_POS, F.monotonically_increasing_id())
+    local = local.withColumn(_PART, F.shiftright(F.col(_POS), _POSITION_BITS)).withColumn(
+        _POS, F.col(_POS).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    )
+    stored = materialize(local, job)
+    counts = stored.groupBy(_PART).agg(F.count("*").alias("__brasa_n"))
+    return stored, _offsets(counts, "__brasa_n")
+
+
+def _offsets(totals: DataFrame, value: str) -> DataFrame:
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(_PART, F.coalesce(F.sum(value).over(before), F.lit(0)).alias(_OFFSET))
+
+
 def ordered_key(
     df: DataFrame,
     order_by: Sequence[str | Column],
@@ -39,48 +64,24 @@ def ordered_key(
     A global window with no partition would move every row into one task. Instead the rows
     are range-partitioned on the sort key (Spark samples the key to balance partitions; a
     per-row tie-breaker taken from the input position keeps even a single hot key value
-    splittable), sorted within partitions, and numbered by position within their partition.
-    The small table of per-partition row counts (one row per partition, so bounded by the
-    partition count) gives each partition its starting offset through a broadcast join.
-    The numbering depends only on the sort key, never on the input partitioning.
+    splittable), sorted within partitions, numbered by position and stored once; each
+    partition's offset is then added. The numbering depends only on the sort key, never on
+    the input partitioning.
     """
     tie = "__brasa_tie"
-    pos = "__brasa_pos"
-    part = "__brasa_part"
     keyed = df.withColumn(tie, F.monotonically_increasing_id())
     range_cols = _sort_orders(list(order_by) + [tie])
-    # An explicit partition count keeps adaptive execution from coalescing the range
-    # partitions, so both readers of the shuffle see the same partition layout.
-    spread = keyed.repartitionByRange(num_partitions or _shuffle_partitions(df), *range_cols)
-    local = spread.sortWithinPartitions(*range_cols).withColumn(pos, F.monotonically_increasing_id())
-    local = local.withColumn(part, F.shiftright(F.col(pos), _POSITION_BITS)).withColumn(
-        pos, F.col(pos).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    )
-    counts = local.groupBy(part).agg(F.count("*").alias("__brasa_n"))
-    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(part, F.coalesce(F.sum("__brasa_n").over(before), F.lit(0)).alias("__brasa_offset"))
-    numbered = local.join(F.broadcast(offsets), part, "inner")
-    out_cols = [c for c in df.columns] + [(F.col("__brasa_offset") + F.col(pos) + 1).cast("bigint").alias(name)]
-    return numbered.select(*out_cols)
+    ranged = keyed.repartitionByRange(num_partitions or _shuffle_partitions(df), *range_cols)
+    rows, offsets = _stored_positions(ranged.sortWithinPartitions(*range_cols).drop(tie), "ordered_key")
+    numbered = rows.join(F.broadcast(offsets), _PART)
+    return numbered.select(*df.columns, (F.col(_OFFSET) + F.col(_POS) + 1).cast("bigint").alias(name))
 
 
 def consecutive_key(df: DataFrame, name: str = "id") -> DataFrame:
-    """Append a key 0..N-1 with no gaps, in no particular order, without sorting.
-
-    Rows are numbered by position within their partition; a small table of per-partition
-    counts (one row per partition) gives each partition its starting offset.
-    """
-    pos = "__brasa_pos"
-    part = "__brasa_part"
-    local = df.withColumn(pos, F.monotonically_increasing_id())
-    local = local.withColumn(part, F.shiftright(F.col(pos), _POSITION_BITS)).withColumn(
-        pos, F.col(pos).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    )
-    counts = local.groupBy(part).agg(F.count("*").alias("__brasa_n"))
-    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(part, F.coalesce(F.sum("__brasa_n").over(before), F.lit(0)).alias("__brasa_offset"))
-    numbered = local.join(F.broadcast(offsets), part, "inner")
-    return numbered.select(*df.columns, (F.col("__brasa_offset") + F.col(pos)).cast("bigint").alias(name))
+    """Append a key 0..N-1 with no gaps, in no particular order, without sorting."""
+    rows, offsets = _stored_positions(df, "consecutive_key")
+    numbered = rows.join(F.broadcast(offsets), _PART)
+    return numbered.select(*df.columns, (F.col(_OFFSET) + F.col(_POS)).cast("bigint").alias(name))
 
 
 def running_total(df: DataFrame, order_by: Sequence[str | Column], value: str, name: str = "running",
@@ -89,16 +90,15 @@ def running_total(df: DataFrame, order_by: Sequence[str | Column], value: str, n
 
     A two-level scan: rows are range-partitioned and sorted on the order (plus an input
     position tie-breaker); each partition's own running sum is taken over its Arrow batches
-    in order, and the sums of all earlier partitions (a table of one row per partition)
-    are added through a broadcast join. No task ever holds more than its range partition.
+    in order and stored, and the sums of all earlier partitions (a table of one row per
+    partition) are added. No task ever holds more than its range partition.
     """
     tie = "__brasa_tie"
-    part = "__brasa_part"
     local_sum = "__brasa_local"
     keyed = df.withColumn(tie, F.monotonically_increasing_id())
     cols = _sort_orders(list(order_by) + [tie])
     ranged = keyed.repartitionByRange(num_partitions or _shuffle_partitions(df), *cols).sortWithinPartitions(*cols)
-    tagged = ranged.withColumn(part, F.spark_partition_id())
+    tagged = ranged.drop(tie).withColumn(_PART, F.spark_partition_id())
     schema = T.StructType(tagged.schema.fields + [T.StructField(local_sum, T.LongType(), False)])
 
     def scan(batches):
@@ -109,9 +109,7 @@ def running_total(df: DataFrame, order_by: Sequence[str | Column], value: str, n
                 carry = int(sums.iloc[-1])
             yield batch.assign(**{local_sum: sums})
 
-    local = tagged.mapInPandas(scan, schema)
-    totals = tagged.groupBy(part).agg(F.sum(value).alias("__brasa_total"))
-    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(part, F.coalesce(F.sum("__brasa_total").over(before), F.lit(0)).alias("__brasa_offset"))
-    joined = local.join(F.broadcast(offsets), part, "inner")
-    return joined.select(*df.columns, (F.col("__brasa_offset") + F.col(local_sum)).cast("bigint").alias(name))
+    stored = materialize(tagged.mapInPandas(scan, schema), "running_total")
+    offsets = _offsets(stored.groupBy(_PART).agg(F.max(local_sum).alias("__brasa_total")), "__brasa_total")
+    joined = stored.join(F.broadcast(offsets), _PART)
+    return joined.select(*df.columns, (F.col(_OFFSET) + F.col(local_sum)).cast("bigint").alias(name))

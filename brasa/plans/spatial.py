@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brasa.functions.timecols import epoch_micros
+from brasa.operators.graph import connected_components
 from brasa.plans.reports import detections
 from brasa.session import materialize
 
@@ -113,50 +114,6 @@ GROUP BY k.sigla_uf, k.ano
 """
 
 
-# ---------------------------------------------------------------------------------------
-# Connected components
-
-def _checksum(edges: DataFrame) -> tuple[int, int]:
-    row = edges.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.xxhash64("src", "dst") % 1_000_003), F.lit(0)).alias("h")).first()
-    return int(row.n), int(row.h)
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    low = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    return (both.join(low, "src").where(F.col("dst") > F.col("src"))
-            .select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct())
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    oriented = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).where(
-        F.col("src") != F.col("dst"))
-    low = oriented.groupBy("src").agg(F.min("dst").alias("m"))
-    spokes = oriented.join(low, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    hubs = low.select("src", F.col("m").alias("dst"))
-    return spokes.unionByName(hubs).where(F.col("src") != F.col("dst")).distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component label (the smallest node id) for every node that has an edge.
-
-    `edges` has long columns src and dst. Returns (node, component).
-    """
-    current = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")), "components")
-    previous = _checksum(current)
-    for _ in range(max_rounds):
-        current = materialize(_small_star(_large_star(current)), "components")
-        now = _checksum(current)
-        if now == previous:
-            break
-        previous = now
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    labels = current.groupBy("src").agg(F.min("dst").alias("component"))
-    roots = labels.select(F.col("component").alias("src")).distinct().withColumn("component", F.col("src"))
-    return labels.unionByName(roots).distinct().select(F.col("src").alias("node"), "component")
-
-
 # ---------------------------------------------------------------------------------------
 # Fire events
 

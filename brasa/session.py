@@ -8,6 +8,7 @@ never collide and nothing is ever deleted by path.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -20,23 +21,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs.
+    """The shared folder for checkpoints and job outputs, named by `spark.checkpoint.dir`.
 
-    Uses `spark.checkpoint.dir` from the session. Only when the session names none (a
-    local test session) is a fresh local folder created and registered as the checkpoint
-    directory.
+    A session that names none gets a fresh local folder when everything runs in this one
+    process (`local[...]`, as in tests). On a cluster that would scatter the files over the
+    executors' own disks, so there it is an error.
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        existing = spark.sparkContext.getCheckpointDir()
-        if existing:
-            return existing
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="brasa-")
-        spark.sparkContext.setCheckpointDir(root)
-        return root
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
@@ -55,16 +53,3 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(df.sparkSession, job)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrived in fewer partitions than the cluster has cores.
-
-    A small file stored as a single row group is read by one task; expensive per-row work
-    on it would then use one core. Large inputs already have many splits and pass through
-    unchanged, so this never adds a shuffle at scale.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from brasa.operators.graph import connected_components
 from brasa.plans import spatial
 from helpers import assert_same_rows, data_dir, duckdb_frame, spark_frame
 
@@ -63,7 +64,7 @@ def test_fire_events_match_brute_force(spark, scale):
 def test_connected_components_on_a_chain_and_a_star(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, k) for k in range(101, 120)] + [(200, 201)],
                                   "src long, dst long")
-    comps = {r.node: r.component for r in spatial.connected_components(edges).collect()}
+    comps = {r.node: r.component for r in connected_components(edges).collect()}
     assert {comps[i] for i in range(1, 41)} == {1}
     assert {comps[k] for k in range(100, 120)} == {100}
     assert comps[200] == comps[201] == 200
