@@ -64,11 +64,11 @@ def piece_lengths(tokens: int, max_tokens: int) -> list[int]:
 
 
 def _pieces(text: Column, vocabulary: str, max_tokens: int, end_id: int) -> Column:
-    """A text's pieces: where each starts, its length, and its ids as little-endian 32-bit numbers."""
+    """A text's pieces: start, length, ids as little-endian 32-bit numbers, and the text's tokens in all."""
 
-    @F.arrow_udf("array<struct<start: bigint, length: bigint, ids: binary>>")
+    @F.arrow_udf("array<struct<start: bigint, length: bigint, ids: binary, doc_tokens: bigint>>")
     def cut(texts: pa.Array) -> pa.Array:
-        first, starts, lengths, ids = [0], [], [], []
+        first, starts, lengths, ids, totals = [0], [], [], [], []
         for text in texts:
             found = np.array([*token_ids(text.as_py() or "", vocabulary), end_id], dtype="<u4").tobytes()
             at = 0
@@ -76,11 +76,12 @@ def _pieces(text: Column, vocabulary: str, max_tokens: int, end_id: int) -> Colu
                 starts.append(at)
                 lengths.append(length)
                 ids.append(found[4 * at:4 * (at + length)])
+                totals.append(len(found) // 4)
                 at += length
             first.append(len(starts))
         parts = pa.StructArray.from_arrays(
-            [pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())],
-            ["start", "length", "ids"])
+            [pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(ids, pa.binary()),
+             pa.array(totals, pa.int64())], ["start", "length", "ids", "doc_tokens"])
         return pa.ListArray.from_arrays(pa.array(first, pa.int32()), parts)
 
     return cut(text)
@@ -98,9 +99,7 @@ def pack(docs: DataFrame, keys: list[str], vocabulary_file: str, text: str = "te
         raise ValueError(f"max_tokens must be a power of two, not {max_tokens}")
     with open(vocabulary_file, encoding="utf-8") as file:
         vocabulary = file.read()
-    cut = docs.select(*keys, _pieces(F.col(text), vocabulary, max_tokens, end_id).alias("pieces"))
-    last = F.element_at("pieces", -1)
-    sequences = cut.select(*keys, (last["start"] + last["length"]).alias("doc_tokens"), F.inline("pieces"))
+    sequences = docs.select(*keys, F.inline(_pieces(F.col(text), vocabulary, max_tokens, end_id)))
     return sequences.select(*keys, "start", "length", "ids", "doc_tokens",
                             F.monotonically_increasing_id().alias("sequence_id"))
 
