@@ -25,7 +25,7 @@ from brasa.session import read_table, run_folder
 
 _END = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
-_START = re.compile(rb"(?:(?<=\n)|(?<![\s\S]))WARC/1\.[01]\r\n|\x1f\x8b\x08")
+_START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 _GZIP = b"\x1f\x8b\x08"
 _CHUNK = 1 << 16
 
