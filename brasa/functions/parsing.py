@@ -25,17 +25,17 @@ _QUOTED_PATTERN = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'
 # Byte-order mark that may start a file's first line.
 BOM = "\ufeff"
 
-# Strict number and time formats.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+# Strict number and time formats. \z is the very end; $ would allow a line break after it.
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 # An integer argument as typed by a caller: optional minus then digits, nothing else.
-SIGNED_DIGITS_PATTERN = r"^-?[0-9]+$"
+SIGNED_DIGITS_PATTERN = r"^-?[0-9]+\z"
 
 
 def clean_line(line: Column) -> Column:
     """Drop a leading byte-order mark and a trailing carriage return from a line."""
-    no_cr = F.regexp_replace(line, r"\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.regexp_replace(no_cr, "^" + BOM, "")
 
 

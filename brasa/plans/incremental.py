@@ -121,14 +121,14 @@ class IncrementalBronze:
         """Load every copy landed by `landed_until` (default: all) whose file is new.
 
         With `arrival_ordered` the lines table is taken to be an arrival log (copies appear
-        in it in landed_at order), so only copies landed after the newest committed one are
-        read; the filter reaches the Parquet scan and prunes old row groups. Returns counts
+        in it in landed_at order), so only copies landed no earlier than the newest committed one
+        are read (the manifest tells those of the same instant apart); the filter reaches the Parquet scan and prunes old row groups. Returns counts
         for the run. With nothing new the run writes nothing.
         """
         if arrival_ordered:
             newest = self.manifest().agg(F.max("landed_at").alias("m")).first().m
             if newest is not None:
-                lines = lines.where(F.col("landed_at") > ntz_literal(newest))
+                lines = lines.where(F.col("landed_at") >= ntz_literal(newest))
         copies = landing.copy_headers(lines)
         if landed_until is not None:
             copies = copies.where(F.col("landed_at") <= ntz_literal(landed_until))
@@ -323,8 +323,12 @@ def reload_month(df: DataFrame, path: str, ano: int, mes: int) -> DataFrame:
     keyed = consecutive_key(cleaned, "_n").withColumn(
         "id", month_id_base(F.col("ano"), F.col("mes")) + F.col("_n")
     ).drop("_n")
-    (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ano", "mes").parquet(path))
+    if keyed.isEmpty():
+        # A dynamic overwrite replaces only partitions it has rows for.
+        keyed.drop("ano", "mes").write.mode("overwrite").parquet(os.path.join(path, f"ano={ano}", f"mes={mes}"))
+    else:
+        (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ano", "mes").parquet(path))
     stored = df.sparkSession.read.parquet(path)
     return stored.where((F.col("ano") == ano) & (F.col("mes") == mes))
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brasa.plans.medallion import Medallion
 from brasa.session import read_table
 from brasa.sources import landing
+from brasa.sources.tables import create_or_replace_table
 
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +26,10 @@ def infer_landing_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the latest copies that cannot be loaded as written, with the reason."""
-    return landing.quarantine(landing.records(landing_lines(spark, data_dir)))
+    """Every record of the latest copies that cannot be loaded as written, with the reason, as a table."""
+    found = landing.quarantine(landing.records(landing_lines(spark, data_dir)))
+    pipeline = Medallion.fresh(spark, "landing_quarantine")
+    return create_or_replace_table(found, pipeline.quarantine)
 
 
 def landing_file_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ import os
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,15 +94,10 @@ def bronze_ingest(pipeline: Medallion, lines: DataFrame) -> DataFrame:
 
     Returns the bronze table read back.
     """
-    # Both writes read the split records; persisting them (memory, spilling to disk) means
-    # every line is split once. Lost blocks are recomputed from the landed lines.
-    records = landing.records(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = landing.typed(records).select(*BRONZE_COLUMNS)
-        bronze = tables.create_or_replace_table(rows, pipeline.bronze)
-        tables.create_or_replace_table(landing.quarantine(records), pipeline.quarantine)
-    finally:
-        records.unpersist()
+    # The lines are split twice rather than kept on the executors' disks in between.
+    records = landing.records(lines)
+    bronze = tables.create_or_replace_table(landing.typed(records).select(*BRONZE_COLUMNS), pipeline.bronze)
+    tables.create_or_replace_table(landing.quarantine(records), pipeline.quarantine)
     return bronze
 
 
@@ -195,12 +189,16 @@ def gold_summary_normalized_job(spark: SparkSession, data_dir: str) -> DataFrame
 def create_or_replace_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the detections as a named bronze table, replacing any table of that name."""
     pipeline = Medallion.fresh(spark, "create_or_replace_table")
+    earlier = detections(spark, data_dir).groupBy("satelite").count()
+    tables.create_or_replace_table(earlier, pipeline.bronze)  # another schema, to be replaced
     return tables.create_or_replace_table(detections(spark, data_dir), pipeline.bronze)
 
 
 def table_overwrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the silver table's rows with the cleaned detections, keeping its schema."""
     pipeline = Medallion.fresh(spark, "table_overwrite")
+    raw = surrogate_key(detections(spark, data_dir), "id")
+    tables.create_or_replace_table(raw, pipeline.silver)  # the rows before cleaning, to be replaced
     cleaned = surrogate_key(cleaning.replace_sentinel(detections(spark, data_dir), ["dias_sem_chuva"]), "id")
     return tables.overwrite_table(cleaned, pipeline.silver)
 
@@ -208,6 +206,8 @@ def table_overwrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_overwrite_schema_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Replace the gold table's rows and schema, stored as Parquet or JSON."""
     pipeline = Medallion.fresh(spark, "table_overwrite_schema")
+    earlier = detections(spark, data_dir).groupBy("bioma").count()
+    tables.create_or_replace_table(earlier, pipeline.gold)  # another schema, to be replaced
     tables.overwrite_table_schema(gold_summary(detections(spark, data_dir)).select(*GOLD_COLUMNS), pipeline.gold, fmt)
     return tables.read_back(spark, pipeline.gold, GOLD_SCHEMA)
 
@@ -248,7 +248,9 @@ def gold_json_export(gold: DataFrame, path: str, replace: bool = False) -> DataF
 
 def gold_json_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "gold_json_export")
-    gold_json_export(gold_summary(detections(spark, data_dir)), os.path.join(out, "gold_json"))
+    gold = gold_summary(detections(spark, data_dir))
+    gold_json_export(gold.where("ano = 2019"), os.path.join(out, "gold_json"))  # an earlier export, to be replaced
+    gold_json_export(gold, os.path.join(out, "gold_json"), replace=True)
     lines = spark.read.text(os.path.join(out, "gold_json"))
     parsed = lines.select(F.from_json("value", GOLD_SCHEMA).alias("g"), F.col("value").alias("record"))
     return parsed.select(*[F.col(f"g.{k}").alias(k) for k in GOLD_KEYS], "record")
@@ -297,5 +299,6 @@ def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def source_extract_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(run_folder(spark, "source_extract_csv"), "extract")
-    source_extract_csv(detections(spark, data_dir), out)
+    source_extract_csv(detections(spark, data_dir), out, n=1)  # an earlier extract, to be replaced
+    source_extract_csv(detections(spark, data_dir), out, replace=True)
     return read_extract_csv(spark, out)

@@ -440,11 +440,14 @@ def municipality_anomaly_months(df: DataFrame) -> DataFrame:
         F.col("id_municipio").isNotNull() & F.col("ano").between(FIRST_YEAR, LAST_YEAR) & F.col("mes").between(1, 12)
     ).groupBy("id_municipio", "ano", "mes").agg(F.count("*").alias("detections"))
     w = Window.partitionBy("id_municipio")
+    # Squares of counts outgrow 64 bits; 38 decimal digits hold those of any count.
+    count = F.col("detections").cast("decimal(20, 0)")
     s1 = F.sum("detections").over(w)
-    s2 = F.sum(F.col("detections") * F.col("detections")).over(w)
+    s2 = F.sum((count * count).cast("decimal(38, 0)")).over(w).cast("decimal(38, 0)")
     stats = monthly.withColumn("s1", s1).withColumn("s2", s2)
-    spread = F.col("s2") * n - F.col("s1") * F.col("s1")
-    excess = F.col("detections") * n - F.col("s1")
+    total = F.col("s1").cast("decimal(20, 0)")
+    spread = (F.col("s2") * n).cast("decimal(38, 0)") - (total * total).cast("decimal(38, 0)")
+    excess = (count * n - total).cast("decimal(20, 0)")
     flagged = stats.where((spread > 0) & (excess > 0) & (excess * excess > spread * 9))
     return flagged.select(
         "id_municipio", "ano", "mes", "detections",
@@ -717,14 +720,17 @@ def stratified_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42, fra
                       strata: str = "sigla_uf") -> DataFrame:
     """Keep each row independently with its stratum's probability (default `fraction`).
 
-    The draw is Spark's seeded per-partition generator, so the same input files and seed
-    give the same rows; no stratum is collected or counted first.
+    Chance comes from a hash of the seed, the row's values and its number among equal rows, so
+    the same rows and seed give the same sample however the input is split.
     """
     prob = F.lit(float(fraction))
     if fractions:
         mapping = F.create_map(*[x for k, p in fractions.items() for x in (F.lit(k), F.lit(float(p)))])
         prob = F.coalesce(mapping[F.col(strata)], prob)
-    return df.where(F.rand(seed) < prob).select(*df.columns)
+    copies = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_copy", *df.columns), 11) / float(1 << 53)
+    return numbered.where(chance < prob).select(*df.columns)
 
 
 def ordered_detections(df: DataFrame) -> DataFrame:

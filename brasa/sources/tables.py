@@ -76,8 +76,13 @@ def _staged_write(df: DataFrame, target: str, fmt: str, partition_by=None) -> No
         # The staging table was created by this call; remove its catalog entry.
         spark.sql(f"DROP TABLE IF EXISTS {stage}")
         raise
-    retire(spark, f"`{db}`.`{name}`")
-    spark.sql(f"ALTER TABLE {stage} RENAME TO `{db}`.`{name}`")
+    retired = retire(spark, f"`{db}`.`{name}`")
+    try:
+        spark.sql(f"ALTER TABLE {stage} RENAME TO `{db}`.`{name}`")
+    except Exception:
+        if retired:
+            spark.sql(f"ALTER TABLE {retired} RENAME TO `{db}`.`{name}`")
+        raise
 
 
 def retire(spark: SparkSession, qualified: str) -> str | None:
