@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brasa.session import read_table, run_folder
+from brasa.session import materialize, read_table, run_folder
 
 _END = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
@@ -58,8 +58,9 @@ def write_warc(pages: DataFrame, path: str, key: str, url: str, page: str, revis
     rows = pages.select(F.col(key).alias("key"), payload.alias("payload"), F.octet_length(payload).alias("bytes"),
                         F.sha1(F.encode(payload, "utf-8")).alias("sha1"),
                         F.regexp_replace(F.coalesce(url, F.lit("about:blank")), r"\s", "%20").alias("url"))
-    shared = rows.where(F.col("bytes") >= revisit_from_bytes).groupBy("sha1").agg(
-        F.min("key").alias("original"), F.count("*").alias("uses")).where("uses > 1").drop("uses")
+    # Stored first: Spark then knows how large it is, and moves the payloads only if it is too large to broadcast.
+    shared = materialize(rows.where(F.col("bytes") >= revisit_from_bytes).groupBy("sha1").agg(
+        F.min("key").alias("original"), F.count("*").alias("uses")).where("uses > 1").drop("uses"), "warc_shared")
     known = rows.join(shared, "sha1", "left").withColumn(
         "again", F.coalesce((F.col("bytes") >= revisit_from_bytes) & (F.col("key") != F.col("original")), F.lit(False)))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),
