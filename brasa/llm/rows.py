@@ -17,6 +17,11 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def signed(bits: int) -> int:
+    """The bigint with the same 64 bits as an unsigned number."""
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
 def addressed(df: DataFrame, job: str) -> tuple[DataFrame, list[str]]:
     """`df` with two added columns that tell every row from every other, and their names.
 

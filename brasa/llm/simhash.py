@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brasa.llm.rows import addressed
+from brasa.llm.rows import addressed, signed
 from brasa.llm.tiles import TILE_COLUMNS, tile_pairs, whole_groups
 from brasa.operators.graph import connected_components
 from brasa.session import materialize, read_table
@@ -76,10 +76,6 @@ def _blocks(count: int) -> list[int]:
     return [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
 
 
-def _signed(value: int) -> int:
-    return value - (1 << 64) if value >> 63 else value
-
-
 def _near(prints: np.ndarray, starts: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of links that join the same fingerprints as all links within the groups do."""
     sizes = np.diff(np.append(starts, len(prints)))
@@ -112,7 +108,7 @@ def fingerprint_groups(prints: DataFrame, max_bits: int = MAX_BITS, tile_rows: i
 
     Fingerprints that are close to none are left out. Needs a stored table: it is read twice.
     """
-    masks = [_signed(a | b) for a, b in combinations(_blocks(max_bits + 2), 2)]
+    masks = [signed(a | b) for a, b in combinations(_blocks(max_bits + 2), 2)]
     keys = F.array(*[F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"))
                      for i, m in enumerate(masks)])
     keyed = prints.select("fingerprint", F.inline(keys))
