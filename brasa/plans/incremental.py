@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from brasa.functions.timecols import ntz_literal
 from brasa.operators import cleaning
+from brasa.plans.medallion import Medallion, gold_rollback
 from brasa.plans.reports import detections
-from brasa.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, DETECTION_COLUMNS, DETECTION_IDENTITY
-from brasa.session import read_table, run_folder
+from brasa.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, DETECTION_COLUMNS, DETECTION_IDENTITY, GOLD_KEYS
+from brasa.session import materialize, read_table, run_folder
 from brasa.sources import landing
 from brasa.sources.snapshots import SnapshotTable
 
@@ -85,6 +86,58 @@ def snapshot_as_of_job(spark: SparkSession, data_dir: str, version: int | None =
     return snapshots.as_of(version).select(*BRONZE_COLUMNS)
 
 
+# ---------------------------------------------------------------------------------------
+# Gold versions
+
+def gold_versions(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """The gold summary of every landed copy on its own, told apart by `load`."""
+    rows = landing.typed_with(landing.records(lines, versions, carry=["load"]), ["load"])
+    return rows.groupBy("load", *GOLD_KEYS).agg(
+        F.count("*").alias("total_focos"), F.avg("latitude").alias("lat_media"), F.avg("longitude").alias("lon_media"))
+
+
+def gold_changes(older: DataFrame, newer: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Gold rows added, removed and changed from `older` to `newer`, matched by the gold keys and `by`.
+
+    NULL keys match. Means count as changed when they differ by more than 1e-9 or in being NULL.
+    """
+    values = {"total_focos": "total", "lat_media": "lat", "lon_media": "lon"}
+    keys = [*by, *GOLD_KEYS]
+
+    def side(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.select(*keys, *[F.col(c).alias(f"{prefix}_{short}") for c, short in values.items()])
+
+    both = side(older, "old").unionByName(side(newer, "new"), allowMissingColumns=True)
+    merged = both.groupBy(*keys).agg(*[F.max(f"{p}_{v}").alias(f"{p}_{v}") for v in values.values() for p in ("old", "new")])
+
+    def moved(value: str):
+        old, new = F.col(f"old_{value}"), F.col(f"new_{value}")
+        return F.coalesce(F.abs(old - new) > 1e-9, old.isNull() != new.isNull())
+
+    change = F.when(F.col("old_total").isNull(), "added").when(F.col("new_total").isNull(), "removed").when(
+        (F.col("old_total") != F.col("new_total")) | moved("lat") | moved("lon"), "changed")
+    return merged.select(*keys, change.alias("change"), *merged.columns[len(keys):]).where("change IS NOT NULL")
+
+
+def gold_rollback_job(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
+    """Load every landed copy as a gold version, then make `version` the current gold again."""
+    pipeline = Medallion.fresh(spark, "gold_rollback")
+    lines = read_table(spark, data_dir, "landing_lines")
+    versions = copy_versions(lines)
+    pipeline.gold_snapshots().load_many(gold_versions(lines, versions), "load", describe=versions.select("load"))
+    return gold_rollback(pipeline, version)
+
+
+def gold_snapshot_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each landed copy's gold changed against the copy before it."""
+    lines = read_table(spark, data_dir, "landing_lines")
+    versions = copy_versions(lines)
+    gold = materialize(gold_versions(lines, versions).withColumnRenamed("load", "version"), "gold_snapshot_diff")
+    following = gold.withColumn("version", F.col("version") + 1).join(
+        versions.select(F.col("load").alias("version")), "version", "left_semi")
+    return gold_changes(following, gold, ("version",))
+
+
 # ---------------------------------------------------------------------------------------
 # Incremental append
 

@@ -37,8 +37,8 @@ from brasa.schema import (
     GOLD_KEYS,
     GOLD_SCHEMA,
 )
-from brasa.session import read_table, run_folder
-from brasa.sources import landing, tables
+from brasa.session import materialize, read_table, run_folder
+from brasa.sources import files, landing, tables
 from brasa.sources.snapshots import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -101,6 +101,19 @@ def bronze_ingest(pipeline: Medallion, lines: DataFrame) -> DataFrame:
     return bronze
 
 
+def csv_to_bronze(pipeline: Medallion, path: str) -> DataFrame:
+    """Load the CSV extract files at `path` into the bronze table, replacing what it held.
+
+    Records with a wrong number of fields go to the quarantine table, with their file and text.
+    """
+    # Stored once: whether a record is malformed only shows when all of its fields are read.
+    records = materialize(files.csv_records(pipeline.spark, path), "csv_records")
+    bronze = tables.create_or_replace_table(files.typed_extract(records), pipeline.bronze)
+    rejects = records.select("file", F.col("malformed").alias("line")).where("line IS NOT NULL")
+    tables.create_or_replace_table(rejects, pipeline.quarantine)
+    return bronze
+
+
 def silver_clean(pipeline: Medallion, bronze: DataFrame, column: str = "dias_sem_chuva") -> DataFrame:
     """Null the -999 code in `column`, add a unique id and save the silver table.
 
@@ -132,6 +145,12 @@ def gold_load(pipeline: Medallion, silver: DataFrame) -> DataFrame:
     return tables.overwrite_table_schema(written, pipeline.gold)
 
 
+def gold_rollback(pipeline: Medallion, version: int) -> DataFrame:
+    """Make an earlier gold version the current gold table again, as a new version."""
+    snapshots = pipeline.gold_snapshots()
+    return tables.overwrite_table_schema(snapshots.as_of(snapshots.rollback(version)), pipeline.gold)
+
+
 def medallion_refresh(pipeline: Medallion, lines: DataFrame) -> DataFrame:
     """Rebuild bronze, silver and gold in that order; any failure stops the later layers."""
     bronze = bronze_ingest(pipeline, lines)

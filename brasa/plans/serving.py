@@ -226,6 +226,32 @@ def serve_request_log(requests: DataFrame, gold: DataFrame) -> DataFrame:
     return ok.unionByName(invalid)
 
 
+def json_record(columns: list[str]) -> Column:
+    """A JSON object of the columns, in their order, with NULLs kept as null."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
+def serving_json_responses(requests: DataFrame, gold: DataFrame) -> DataFrame:
+    """The response owed to each request: status_code, records and body, a JSON array of its rows.
+
+    Requests typed alike are answered once. An answer has at most MAX_LIMIT rows, so it fits a task.
+    """
+    arguments = ["uf_arg", "year_arg", "limit_arg"]
+    # As one JSON text, arguments that are NULL can be compared like others.
+    keyed = requests.dropDuplicates(["request_id"]).withColumn("asked", json_record(arguments))
+    once = keyed.groupBy("asked", *arguments).agg(F.min("request_id").alias("request_id"), F.min("requested_at").alias("requested_at"),
+                                                  F.min("client_id").alias("client_id"))
+    rows = serve_request_log(once, gold).select(
+        F.col("request_id").alias("answer"), "status", F.when(F.col("status") == "ok", F.struct("pos", json_record(SERVING_COLUMNS).alias("record"))).alias("row"))
+    answers = rows.groupBy("answer", "status").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    valid = F.col("status") != "invalid"
+    bodies = answers.select(
+        "answer", F.when(valid, 200).otherwise(422).alias("status_code"), F.size("rows").cast("bigint").alias("records"),
+        F.when(valid, F.concat(F.lit("["), F.array_join("rows.record", ","), F.lit("]"))).alias("body"))
+    asked = keyed.select("request_id", "asked").join(once.select("asked", F.col("request_id").alias("answer")), "asked")
+    return asked.join(bodies, "answer").select("request_id", "status_code", "records", "body")
+
+
 def serving_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "serving_requests")
 
@@ -246,6 +272,10 @@ def precompute_top_cache_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return precompute_top_cache(gold_summary(detections(spark, data_dir)))
 
 
+def serving_json_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return serving_json_responses(read_table(spark, data_dir, "serving_requests"), gold_summary(detections(spark, data_dir)))
+
+
 def serve_request_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve_request_log(serving_requests(spark, data_dir), gold_summary(detections(spark, data_dir)))
 

@@ -7,9 +7,11 @@ The extract format is UTF-8, comma-separated, with a header whose first cell is
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brasa.schema import EXTRACT_SCHEMA
+from brasa.functions.parsing import parse_as
+from brasa.schema import EXTRACT_FIELDS, EXTRACT_SCHEMA
 
 # Reader options matching the extract dialect: doubled quotes, no trimming, zone-less times.
 CSV_READ_OPTIONS = {
@@ -45,3 +47,20 @@ def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
     """
     return (spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true")
             .option("preferDate", "false").option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the extract files at `path` as text fields: _c0, the 13 columns, `file`
+    and `malformed`, the record's text where its number of fields is wrong and NULL elsewhere.
+
+    Fields may hold line breaks, so each file is read from start to end by one task.
+    """
+    schema = T.StructType([T.StructField(n, T.StringType()) for n, _ in EXTRACT_FIELDS] + [T.StructField("malformed", T.StringType())])
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("multiLine", "true").option(
+        "columnNameOfCorruptRecord", "malformed").csv(path).select("*", F.col("_metadata.file_path").alias("file"))
+
+
+def typed_extract(records: DataFrame) -> DataFrame:
+    """Well-formed records with each column parsed as its declared type; NULL where it does not parse."""
+    columns = [parse_as(F.col(n), t.simpleString()).alias(n) for n, t in EXTRACT_FIELDS]
+    return records.where("malformed IS NULL").select(*columns)

@@ -139,3 +139,10 @@ class SnapshotTable:
         if not found[0].num_rows:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(found[0].location)
+
+    def rollback(self, version: int) -> int:
+        """Load the rows of an earlier version again, as a new one; returns the new version's number.
+
+        No version is lost. An unknown version raises and changes nothing.
+        """
+        return self.load(self.as_of(version), operation="rollback")
