@@ -207,14 +207,29 @@ def test_repeated_lines_stay_once(spark, tmp_path):
     near = shared.split()
     near[30:31] = []
     rows = [(0, own[0] + "\n" + shared), (1, shared.upper() + ".\n" + own[1]), (2, own[2] + "\nok\n" + own[2]), (3, "ok\n" + own[3]),
-            (4, None), (5, ""), (6, shared)]
-    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+            (4, None), (5, ""), (6, shared), (7, " ".join(near))]
+    spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
     got = {r.doc_id: r.text for r in lines.deduplicate_lines_job(spark, str(tmp_path)).collect()}
-    assert got == {0: rows[0][1], 1: own[1], 2: own[2] + "\nok", 3: rows[3][1], 4: None, 5: "", 6: ""}
+    assert got == {0: rows[0][1], 1: own[1], 2: own[2] + "\nok", 3: rows[3][1], 4: None, 5: "", 6: "", 7: ""}
     kept = lines.without_repeated_lines(spark.read.parquet(str(tmp_path / "documents.parquet")))
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4, 5]
 
 
+def test_edited_lines_are_found(spark):
+    rng = random.Random(10)
+    pairs = []
+    for size in (12, 25, 50, 100):
+        for _ in range(25):
+            text = words(rng, size).split()
+            edited = list(text)
+            for at in rng.sample(range(size), size // 10):
+                edited[at] = words(rng, 1)
+            pairs.append((" ".join(text), " ".join(edited)))
+    table = spark.createDataFrame([(2 * i + j, t) for i, pair in enumerate(pairs) for j, t in enumerate(pair)], "id long, text string")
+    gone = {r.id for r in lines.repeated_lines(table, ["id"]).collect()}
+    assert all(i % 2 for i in gone) and len(gone) >= 95
+
+
 def test_toxicity_holds_out(spark, tmp_path):
     rng = random.Random(9)
     rows = [(i, words(rng, 50) + (f" you {rng.choice(['idiot', 'm0ron', 'zzgrub' + rng.choice('abc')])} " * 2 if i % 5 == 0 else ""), int(i % 5 == 0))
