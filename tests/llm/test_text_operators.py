@@ -230,6 +230,12 @@ def test_edited_lines_are_found(spark):
     assert all(i % 2 for i in gone) and len(gone) >= 95
 
 
+def test_edits_are_counted_in_letters(spark):
+    texts = ["Copyright 2023 Example Corp", "Copyright 2024 Example Corp", "Copyright 2023 Sample Organisation"]
+    table = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    assert {r.id for r in lines.repeated_lines(table, ["id"]).collect()} == {1}
+
+
 def test_toxicity_holds_out(spark, tmp_path):
     rng = random.Random(9)
     rows = [(i, words(rng, 50) + (f" you {rng.choice(['idiot', 'm0ron', 'zzgrub' + rng.choice('abc')])} " * 2 if i % 5 == 0 else ""), int(i % 5 == 0))
