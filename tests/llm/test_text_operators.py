@@ -210,7 +210,7 @@ def test_repeated_lines_stay_once(spark, tmp_path):
             (4, None), (5, ""), (6, shared), (7, " ".join(near))]
     spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
     got = {r.doc_id: r.text for r in lines.deduplicate_lines_job(spark, str(tmp_path)).collect()}
-    assert got == {0: rows[0][1], 1: own[1], 2: own[2] + "\nok", 3: rows[3][1], 4: None, 5: "", 6: "", 7: ""}
+    assert got == {0: rows[0][1], 1: own[1], 2: own[2] + "\nok", 3: own[3], 4: None, 5: "", 6: "", 7: ""}
     kept = lines.without_repeated_lines(spark.read.parquet(str(tmp_path / "documents.parquet")))
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4, 5]
 
@@ -230,6 +230,13 @@ def test_edited_lines_are_found(spark):
     assert all(i % 2 for i in gone) and len(gone) >= 95
 
 
+def test_short_and_unspaced_lines_are_compared(spark):
+    unspaced = "".join(chr(0x4E00 + 7 * i) for i in range(40))
+    texts = ["Read more", "read more!", unspaced, unspaced, unspaced[:20] + "\u9fa0" + unspaced[21:], "other words"]
+    table = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    assert {r.id for r in lines.repeated_lines(table, ["id"]).collect()} == {1, 3, 4}
+
+
 def test_edits_are_counted_in_letters(spark):
     texts = ["Copyright 2023 Example Corp", "Copyright 2024 Example Corp", "Copyright 2023 Sample Organisation"]
     table = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
