@@ -1,100 +1,80 @@
 """Order MinHash: fingerprints whose likeness follows edit distance, not just shared words.
 
-A text's k-mers are its runs of `KMER_WORDS` words, numbered by occurrence where they repeat.
+A text's k-mers are its runs of `KMER_CHARS` characters, numbered by occurrence where they repeat.
+The last ones are shorter.
 Each of the fingerprint's parts picks the k-mers that come first in an order of its own, puts
 them back in text order and hashes the tuple. Two texts agree in a part if they share the same
 k-mers in the same order, so moving a passage shows as well as changing one.
-
-All orders come from one hash: the k-mers lie on a ring by their hash, and each part takes the
-ones that follow a point of its own. Everything is made of SQL functions on arrays.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brasa.operators.keys import ordered_key
 from brasa.session import materialize, read_table
 
-KMER_WORDS = 3
+KMER_CHARS = 5
 PARTS = 32
 #: K-mers share a number with their place in the text, which takes the lower bits.
-_PLACE_BITS = 26
-_PLACE = (1 << _PLACE_BITS) - 1
-_POINTS = [-(1 << 63) + i * ((1 << 64) // PARTS) for i in range(PARTS)]
-
-
-def _words(text: Column) -> Column:
-    spaced = F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\f\r", "     ")
-    words = F.array_remove(F.split(spaced, " "), "")
-    return F.when(F.size(words) == 0, F.array(F.lit(""))).otherwise(words)
-
-
-def _kmer(value: Column) -> Column:
-    return F.shiftright(value, _PLACE_BITS)
-
-
-def _hashed_kmers(words: Column) -> Column:
-    """A number for each word: the hash of the k-mer it starts, over its place. The last ones are shorter."""
-    def number(word: Column, at: Column) -> Column:
-        kmer = F.xxhash64(word, *[F.get(words, at + i) for i in range(1, KMER_WORDS)])
-        return F.shiftleft(kmer, _PLACE_BITS).bitwiseOR(at.cast("bigint").bitwiseAND(F.lit(_PLACE)))
-    return F.transform(words, number)
-
-
-def _run_starts(sorted_kmers: Column) -> Column:
-    """Where each distinct k-mer begins in the sorted array."""
-    places = F.sequence(F.lit(0), F.size(sorted_kmers) - 1)
-    return F.filter(places, lambda i: (i == 0) | (_kmer(F.get(sorted_kmers, i)) != _kmer(F.get(sorted_kmers, i - 1))))
-
-
-def _numbered(sorted_kmers: Column, starts: Column) -> Column:
-    """The k-mers with repeats hashed again with their occurrence number."""
-    def repeat(i: Column, start: Column) -> Column:
-        value = F.get(sorted_kmers, i)
-        again = F.shiftleft(F.xxhash64(_kmer(value), i - start), _PLACE_BITS).bitwiseOR(value.bitwiseAND(F.lit(_PLACE)))
-        return F.when(i == start, value).otherwise(again)
-
-    def run(start: Column, at: Column) -> Column:
-        end = F.coalesce(F.get(starts, at + 1), F.size(sorted_kmers))
-        return F.when(end == start + 1, F.array(F.get(sorted_kmers, start))).otherwise(
-            F.transform(F.sequence(start, end - 1), lambda i: repeat(i, start)))
-
-    return F.flatten(F.transform(starts, run))
-
-
-def _parts(ring: Column, points: Column) -> Column:
-    """For each point, the hash of the two k-mers that follow it on the ring, in text order."""
-    def part(point: Column, i: Column) -> Column:
-        # Before a point lie the earlier points as well.
-        at = point - 1 - i
-        a, b = (F.get(ring, F.pmod(at + step, F.size(ring)).cast("int")) for step in (0, 1))
-        ordered = a.bitwiseAND(F.lit(_PLACE)) <= b.bitwiseAND(F.lit(_PLACE))
-        tuple_hash = F.when(ordered, F.xxhash64(_kmer(a), _kmer(b))).otherwise(F.xxhash64(_kmer(b), _kmer(a)))
-        return tuple_hash.bitwiseAND(F.lit(0xFFFFFFFF))
-    return F.transform(points, part)
+_PLACE = np.uint64((1 << 26) - 1)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: So many numbers are ordered at a time.
+_BLOCK = 1 << 16
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Numbers of 64 bits scattered over their range, each to one of its own."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+_ORDERS = _mixed(np.arange(1, 2 * PARTS + 1, dtype=np.uint64) * _STEP).reshape(2, PARTS, 1)
+
+
+def fingerprint(text: str) -> np.ndarray:
+    """The fingerprint of a text: `PARTS` numbers of 32 bits."""
+    codes = np.frombuffer((text or "\0").encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
+    size = len(codes)
+    padded = np.concatenate([codes, np.zeros(KMER_CHARS - 1, dtype=np.uint64)])
+    kmers = padded[:size]
+    for i in range(1, KMER_CHARS):
+        kmers = kmers * _STEP + padded[i:size + i]
+    # Sorted with their places, equal k-mers stand together in text order.
+    ranked = np.sort((_mixed(kmers) & ~_PLACE) | (np.arange(size, dtype=np.uint64) & _PLACE))
+    kmers, places = ranked & ~_PLACE, ranked & _PLACE
+    at = np.arange(size)
+    begins = np.maximum.accumulate(np.where(np.concatenate([[True], kmers[1:] != kmers[:-1]]), at, 0))
+    kmers = _mixed(kmers + (at - begins).astype(np.uint64))
+    parts = []
+    step = max(1, _BLOCK // size)
+    for k in range(0, PARTS, step):
+        order = (kmers ^ _ORDERS[0, k:k + step]) * (_ORDERS[1, k:k + step] | np.uint64(1))
+        first = order.argmin(axis=1)
+        order[np.arange(len(order)), first] = np.iinfo(np.uint64).max
+        second = order.argmin(axis=1)
+        swap = places[first] > places[second]
+        a, b = np.where(swap, second, first), np.where(swap, first, second)
+        parts.append(_mixed(kmers[a] * _STEP + kmers[b]) & np.uint64(0xFFFFFFFF))
+    return np.concatenate(parts)
 
 
 def add_fingerprints(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     """`rows` with a fingerprint for each text column: {text column: name of the new column}.
 
     A fingerprint is an array of numbers of 32 bits. Null and empty texts have the same one.
-    Every step is a projection of its own, so that Spark evaluates it once per text.
     """
-    def step(df: DataFrame, made) -> DataFrame:
-        return df.withColumns({new: made(new) for new in columns.values()})
-
-    texts = {new: text for text, new in columns.items()}
-    out = step(rows, lambda c: _words(F.col(texts[c])))
-    out = step(out, lambda c: _hashed_kmers(F.col(c)))
-    out = step(out, lambda c: F.sort_array(c))
-    out = out.withColumns({f"{c}_starts": _run_starts(F.col(c)) for c in texts})
-    out = step(out, lambda c: _numbered(F.col(c), F.col(f"{c}_starts"))).drop(*[f"{c}_starts" for c in texts])
-    points = F.array(*[F.lit(p) for p in _POINTS])
-    out = out.withColumns({c: F.sort_array(c) for c in texts} | {f"{c}_all": F.sort_array(F.concat(c, points)) for c in texts})
-    out = out.withColumns({f"{c}_points": F.array(*[F.array_position(f"{c}_all", F.lit(p)) for p in _POINTS]) for c in texts})
-    return step(out, lambda c: _parts(F.col(c), F.col(f"{c}_points"))).select(*rows.columns, *texts)
+    @F.arrow_udf("array<bigint>")
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        flat = [fingerprint(text.as_py() or "") for text in texts]
+        values = np.concatenate(flat).astype(np.int64) if flat else np.empty(0, dtype=np.int64)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(flat) + 1, dtype=np.int32) * PARTS), pa.array(values))
+
+    return rows.withColumns({new: fingerprints(F.col(text)) for text, new in columns.items()})
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -133,6 +133,17 @@ def test_order_minhash_notices_order_and_edits(spark):
     assert near[3] < near[1]
 
 
+def test_likeness_of_short_and_unspaced_texts(spark):
+    rng = random.Random(11)
+    short = [words(rng, n) for n in (4, 6, 8, 10) for _ in range(10)]
+    unspaced = ["".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(80)) for _ in range(10)]
+    pairs = [(t, t[:len(t) - len(t) // 4] + "z" * (len(t) // 4)) for t in short + unspaced]
+    prints = editprint.add_fingerprints(spark.createDataFrame(pairs, "a string, b string"), {"a": "fa", "b": "fb"})
+    near = [r[0] for r in prints.select(editprint.likeness(F.col("fa"), F.col("fb"))).collect()]
+    kept = [(len(t) - len(t) // 4 - 4, len(t)) for t, _ in pairs]
+    assert min(near) > 0 and abs(np.mean(near) - np.mean([(k / (2 * n - k)) ** 2 for k, n in kept])) < 0.05
+
+
 def test_texts_borrow_their_end_from_the_next_document(spark, tmp_path):
     docs = odd_documents(spark, str(tmp_path / "documents.parquet"))
     got = editprint.edit_fingerprints_job(spark, str(tmp_path)).collect()
