@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -42,12 +43,19 @@ ASIDE_HINTS = frozenset("""
 """.split())
 #: Elements that mark a page's article.
 ARTICLE = frozenset(["article", "main"])
+#: Elements beside the article, which may hold short articles of their own.
+SIDE_PARTS = frozenset("nav footer aside menu dialog".split())
 #: Elements that run on within a line; all others end a block.
 INLINE = frozenset("""
     a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s
     samp small span strike strong sub sup time tt u var wbr
 """.split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that end an open paragraph.
+CLOSES_P = frozenset("""
+    address article aside blockquote center details dialog div dl fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul
+""".split())
 #: Other names count as one, so that weights stay a small table.
 _NAMED = INLINE | VOID | ASIDE | ARTICLE | frozenset("""
     html body div section header h1 h2 h3 h4 h5 h6 p ul ol li dl dt dd table thead tbody tfoot tr td
@@ -65,19 +73,75 @@ class Piece(NamedTuple):
     words: int
 
 
+def _is_marked(attributes: str) -> bool:
+    hints = " ".join("".join(m) for m in _HINTS.findall(attributes)) if "=" in attributes else ""
+    return any(part.lower() in ASIDE_HINTS for part in _PARTS.findall(hints))
+
+
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     if name in ASIDE or name == "header" and not in_article:
         return True
     if name in ARTICLE or name in ("html", "body"):
         return False
-    hints = " ".join("".join(m) for m in _HINTS.findall(attributes)) if "=" in attributes else ""
-    return any(part.lower() in ASIDE_HINTS for part in _PARTS.findall(hints))
+    return _is_marked(attributes)
+
+
+def _ends(tags: list[str]) -> dict[int, int]:
+    """Where each element ends: the place after its last tag or text."""
+    ends: dict[int, int] = {}
+    waiting: list[int] = []
+    count: Counter[str] = Counter()
+    unclosed = []
+
+    def leave(end: int) -> None:
+        last = waiting.pop()
+        count[tags[last]] -= 1
+        ends[last] = end
+        unclosed.append(last)
+
+    blocks = []
+    for i, tag in enumerate(tags):
+        name = tag.removeprefix("/")
+        if not tag or name in VOID:
+            continue
+        if tag == name:
+            if name not in INLINE:
+                blocks.append(i)
+                if name in CLOSES_P and waiting and tags[waiting[-1]] == "p":
+                    leave(i)
+            waiting.append(i)
+            count[name] += 1
+        elif count[name] and (name not in INLINE or tags[waiting[-1]] in INLINE):
+            while tags[waiting[-1]] != name:
+                leave(i)
+            count[name] -= 1
+            ends[waiting.pop()] = i + 1
+    while waiting:
+        leave(len(tags))
+    for i in unclosed:
+        following = bisect_right(blocks, i)
+        if following < len(blocks):
+            ends[i] = min(ends[i], blocks[following])
+    return ends
+
+
+def _articles(tokens: list[tuple[str, str, str]], ends: dict[int, int]) -> list[int]:
+    """Where the page's articles start. Those in side parts, or marked as comments and the like,
+    count only if there are no others."""
+    own, others, until = [], [], 0
+    for i, (tag, _, attributes) in enumerate(tokens):
+        if tag in SIDE_PARTS:
+            until = max(until, ends[i])
+        elif tag in ARTICLE:
+            (others if i < until or _is_marked(attributes) else own).append(i)
+    return own or others
 
 
 def pieces(page: str) -> list[Piece]:
     """A page's tags and texts in order, without the elements that never hold an article's text.
 
-    An element left open ends where the article starts, or with the page.
+    An element around the article stays, and only what is marked within it goes. One left open
+    ends at the next block or with its parent.
     """
     tokens: list[tuple[str, str, str]] = []
     at, size, lower = 0, len(page), None
@@ -93,22 +157,17 @@ def pieces(page: str) -> list[Piece]:
                 lower = page.lower() if lower is None else lower
                 end = lower.find("</" + name, at)
                 at = size if end < 0 else end
-    ends: dict[int, int] = {}
-    waiting: dict[str, list[int]] = {}
-    for i, (tag, _, _) in enumerate(tokens):
-        if tag.startswith("/"):
-            if waiting.get(tag[1:]):
-                ends[waiting[tag[1:]].pop()] = i
-        elif tag and tag not in VOID:
-            waiting.setdefault(tag, []).append(i)
-    articles = [i for i, (tag, _, _) in enumerate(tokens) if tag in ARTICLE]
+    ends = _ends([tag for tag, _, _ in tokens])
+    articles = _articles(tokens, ends)
     kept, i, inside = [], 0, 0
     while i < len(tokens):
         tag, text, attributes = tokens[i]
         inside += (tag in ARTICLE) - (tag[1:] in ARTICLE and tag[0] == "/")
         if tag and tag[0] != "/" and tag not in VOID and _is_aside(tag, attributes, inside > 0):
-            i = ends[i] + 1 if i in ends else next((a for a in articles if a > i), len(tokens))
-            continue
+            following = bisect_right(articles, i)
+            if following == len(articles) or articles[following] >= ends[i]:
+                i = ends[i]
+                continue
         if text:
             text = html.unescape(text)
         kept.append(Piece(tag, text, len(text.split())))

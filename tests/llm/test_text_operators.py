@@ -212,6 +212,18 @@ def test_main_text_leaves_boilerplate_out():
     assert extraction.main_text("", weights) == extraction.main_text("<p", weights) == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<body><div class='has-sidebar'><div class=sidebar>links</div><article>All of it</article></div>", "All of it"),
+    ("<body><form id=all><input><main><p>All <button>go</button>of it</main></form>", "All of it"),
+    ("<article><p class=notice>note<p>All<p>of it</article>", "All of it"),
+    ("<article><p>All</p><div class=ad>buy<p>of it</p></article>", "All of it"),
+    ("<article>All of it</article><div id=comments><article class=comment>first!</article></div>", "All of it"),
+])
+def test_marked_elements_leave_the_article_whole(page, text):
+    shown = " ".join(p.text if p.text else " " for p in extraction.pieces(page))
+    assert " ".join(shown.split()) == text
+
+
 def test_repeated_lines_stay_once(spark, tmp_path):
     rng = random.Random(8)
     shared, own = words(rng, 60), [words(rng, 20) for _ in range(4)]
