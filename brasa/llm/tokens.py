@@ -12,6 +12,7 @@ import base64
 import os
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -25,7 +26,8 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Where a word ends before a space every text is split, whatever surrounds the place.
 _SURE_SPLIT = regex.compile(r"(?<=\p{L}) ")
-_WORDS_KEPT = 100_000
+_WORDS_KEPT = 300_000
+_PAIRS_KEPT = 200_000
 
 
 class Vocabulary:
@@ -33,28 +35,59 @@ class Vocabulary:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.longest = max(map(len, ranks), default=0)
-        self.bytes_of = [b""] * (max(ranks.values(), default=-1) + 1)
+        self.longest = max(map(len, ranks))
+        self.bytes_of = [b""] * (max(ranks.values()) + 1)
+        # The search tree takes strings, so each byte stands as the letter of the same number.
+        self.ending = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self.bytes_of[rank] = token
-        self.fits = lru_cache(maxsize=_WORDS_KEPT)(self._fits)
+            self.ending.add_word(token.decode("latin-1"), rank)
+        self.ending.make_automaton()
+        self.sizes = list(map(len, self.bytes_of))
+        self.halves: dict[int, tuple[int, ...]] = {}
+        self.fits = lru_cache(maxsize=_PAIRS_KEPT)(self._fits)
         self.words: dict[str, bytes] = {}
         self.split = regex.compile(SPLIT)
 
-    def _merged(self, data: bytes) -> list[bytes]:
-        """`data` after merging the lowest-ranked neighbours, the leftmost first, until none has a rank."""
-        parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.bytes_of)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.bytes_of):
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+    def _halves_of(self, token: int) -> tuple[int, ...]:
+        """The two tokens that a token is merged from in the end; none if merging never leads to it."""
+        found = self.halves.get(token)
+        if found is None:
+            data, ranks = self.bytes_of[token], self.ranks
+            splits = ((ranks.get(data[:i]), ranks.get(data[i:])) for i in range(1, len(data)))
+            found = self.halves[token] = next(
+                ((a, b) for a, b in splits if a is not None and b is not None and self._stay_apart(a, b, token)), ())
+        return found
+
+    def _stay_apart(self, left: int, right: int, limit: int) -> bool:
+        """Whether merges below rank `limit` give these two tokens and never one across their border.
+
+        Looks back in time: of the two parts at the border the one merged last is taken apart, and
+        a merge across the border must not have come before the merges that used the parts up.
+        """
+        left_until, right_until = limit, limit - 1
+        bytes_of, ranks = self.bytes_of, self.ranks
+        while True:
+            a, b = bytes_of[left], bytes_of[right]
+            across = ranks.get(a + b)
+            if across is not None and across < left_until and across <= right_until:
+                return False
+            left_merged, right_merged = left if len(a) > 1 else -1, right if len(b) > 1 else -1
+            if left_merged == right_merged == -1:
+                return True
+            halves = self._halves_of(max(left_merged, right_merged))
+            if not halves or max(left_merged, right_merged) >= limit:
+                return False
+            if left_merged > right_merged:
+                left_until, left = left, halves[1]
+            else:
+                right_until, right = right, halves[0]
 
     def _fits(self, left: int | None, right: int) -> bool:
         """Whether an encoding can hold these two tokens side by side, or begin with `right`."""
-        pair = [self.bytes_of[t] for t in (left, right) if t is not None]
-        return self._merged(b"".join(pair)) == pair
+        if left is None:
+            return len(self.bytes_of[right]) == 1 or bool(self._halves_of(right))
+        return self._stay_apart(left, right, len(self.bytes_of))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
@@ -84,16 +117,17 @@ class PrefixTokens:
 
     def append(self, more: bytes) -> PrefixTokens:
         """Add bytes at the end; entries of earlier prefixes stay as they are."""
-        vocabulary, last = self.vocabulary, self.last
+        known, last, fits = self.vocabulary, self.last, self.vocabulary.fits
+        done = len(last)
         self.data += more
-        for end in range(len(last) + 1, len(self.data) + 1):
-            for start in range(max(0, end - vocabulary.longest), end):
-                token = vocabulary.ranks.get(self.data[start:end])
-                if token is not None and vocabulary.fits(last[start - 1] if start else None, token):
-                    last.append(token)
-                    break
-            else:
-                raise ValueError(f"the vocabulary has no token for byte {self.data[end - 1]}")
+        last.extend([-1] * len(more))
+        sizes = known.sizes
+        # All tokens that end at a byte, for one byte after the other.
+        for at, token in known.ending.iter(self.data.decode("latin-1"), max(0, done - known.longest)):
+            if at >= done and last[at] < 0:
+                before = at - sizes[token]
+                if fits(last[before] if before >= 0 else None, token):
+                    last[at] = token
         return self
 
     def cut(self, length: int) -> PrefixTokens:
@@ -107,7 +141,7 @@ class PrefixTokens:
         at, found = len(self.data) if length is None else length, []
         while at:
             found.append(self.last[at - 1])
-            at -= len(self.vocabulary.bytes_of[found[-1]])
+            at -= self.vocabulary.sizes[found[-1]]
         return found[::-1]
 
 
@@ -127,7 +161,7 @@ def reencoded(vocabulary: Vocabulary, text: str, ids: np.ndarray, start: int, le
     before = max((m.start() for m in _SURE_SPLIT.finditer(text, max(0, start - 256), start)), default=0)
     match = _SURE_SPLIT.search(text, end + 1)
     after = match.start() if match else len(text)
-    sizes = np.cumsum([0, *(len(vocabulary.bytes_of[i]) for i in ids)])
+    sizes = np.cumsum([0, *(vocabulary.sizes[i] for i in ids)])
     head = np.searchsorted(sizes, len(text[:before].encode()))
     tail = np.searchsorted(sizes, len(text[:after].encode()))
     return np.concatenate([ids[:head], vocabulary.encode(text[before:start] + new + text[end:after]), ids[tail:]])
@@ -149,7 +183,8 @@ def token_ids(text: Column, vocabulary: str) -> Column:
         known = load_vocabulary(vocabulary)
         return _lists([known.encode(t.as_py() or "") for t in texts])
 
-    return encode(text)
+    # Not to be repeated for every use of the ids.
+    return encode.asNondeterministic()(text)
 
 
 def edited_token_ids(text: Column, ids: Column, start: Column, length: Column, new: Column, vocabulary: str) -> Column:
@@ -178,11 +213,12 @@ def token_bytes(ids: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        known = load_vocabulary(vocabulary).bytes_of
+        vocab = load_vocabulary(vocabulary)
+        known = vocab.bytes_of
         table = pa.array([*known, b""], pa.large_binary())
         flat = ids.flatten().fill_null(len(known)).to_numpy()
         flat = np.where((flat >= 0) & (flat < len(known)), flat, len(known))
-        sizes = np.array([*map(len, known), 0])[flat]
+        sizes = np.array([*vocab.sizes, 0])[flat]
         lengths = ids.value_lengths().fill_null(0).to_numpy()
         rows = np.concatenate([[0], np.cumsum(lengths)])
         ends = np.concatenate([[0], np.cumsum(sizes)])[rows]
