@@ -26,8 +26,8 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Where a word ends before a space every text is split, whatever surrounds the place.
 _SURE_SPLIT = regex.compile(r"(?<=\p{L}) ")
-_WORDS_KEPT = 300_000
-_PAIRS_KEPT = 200_000
+_WORDS_KEPT = 150_000
+_PAIRS_KEPT = 100_000
 
 
 class Vocabulary:
