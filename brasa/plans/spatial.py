@@ -2,33 +2,29 @@
 
 Both jobs put every distinct detection in a grid cell whose sides equal the link distances
 (0.01 degree in latitude and longitude, and the time window). Two detections in the same
-cell are always within reach of each other, so a cell is handled by one aggregate: a cell
-holding two satellites confirms all of its detections, and a cell's detections form one
-clique represented by the cell's smallest id (its hub), so the link graph only connects hubs. Only pairs in *different* neighbouring cells need
-an exact check; those come from an equi-join on the neighbour cell key (each detection
-looks at the 26 surrounding cells, or the 13 "later" ones when links are symmetric) and are
-filtered with the exact double-precision differences.
-
-Fire events are the connected components of the link graph, computed with the
-large-star / small-star rounds of Kiveris et al. ("Connected Components in MapReduce and
-Beyond", SoCC 2014) as DataFrame joins and aggregates; each round's edges are written as
-Parquet to the shared checkpoint folder, so the plan never grows and a lost executor only
-repeats one round.
+cell are always within reach of each other, so a cell holding two satellites confirms all of
+its detections. Only pairs in *different* neighbouring cells need an exact check; those come
+from an equi-join on the neighbour cell key (each detection looks at the 26 surrounding cells)
+and are filtered with the exact double-precision differences.
+
+Fire events are groups of detections or pixels linked by closeness
+(`brasa.operators.proximity`), which takes any number of them in one place.
 """
 
 from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brasa.functions.timecols import epoch_micros
-from brasa.operators.graph import connected_components
+from brasa.functions.timecols import epoch_micros, hour_start
+from brasa.operators.proximity import linked_groups
 from brasa.plans.reports import detections
-from brasa.session import materialize
+from brasa.session import materialize, read_table
 
 LINK_DEGREES = 0.01
+EVENT_SECONDS = 12 * 3600
 
 
 def with_cells(df: DataFrame, window_seconds: int) -> DataFrame:
@@ -41,17 +37,10 @@ def with_cells(df: DataFrame, window_seconds: int) -> DataFrame:
     )
 
 
-def _offsets(half: bool) -> list[tuple[int, int, int]]:
-    all_offsets = [o for o in itertools.product((-1, 0, 1), repeat=3) if o != (0, 0, 0)]
-    if half:
-        return [o for o in all_offsets if o > (0, 0, 0)]
-    return all_offsets
-
-
-def neighbour_keys(df: DataFrame, half: bool) -> DataFrame:
+def neighbour_keys(df: DataFrame) -> DataFrame:
     """Each row once per neighbouring cell, with that cell's key in (ni, nj, nk)."""
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
-                        for a, b, c in _offsets(half)])
+                        for a, b, c in itertools.product((-1, 0, 1), repeat=3) if (a, b, c) != (0, 0, 0)])
     exploded = df.withColumn("o", F.explode(offsets))
     return (exploded.withColumn("ni", F.col("ci") + F.col("o.a")).withColumn("nj", F.col("cj") + F.col("o.b"))
             .withColumn("nk", F.col("ck") + F.col("o.c")).drop("o"))
@@ -79,7 +68,7 @@ def satellite_cross_confirmation(df: DataFrame, window_seconds: int = 3600) -> D
     same_cell = (F.col("lo") != F.col("satelite")) | (F.col("hi") != F.col("satelite"))
     confirmed_here = tagged.where(same_cell).select("satelite", "data_hora", "latitude", "longitude")
     pending = tagged.where(~same_cell).drop("lo", "hi")
-    q = neighbour_keys(pending, half=False).alias("q")
+    q = neighbour_keys(pending).alias("q")
     r = points.select("ci", "cj", "ck", "satelite", "latitude", "longitude", "t").alias("r")
     pairs = q.join(
         r,
@@ -117,29 +106,22 @@ GROUP BY k.sigla_uf, k.ano
 # ---------------------------------------------------------------------------------------
 # Fire events
 
-def fire_event_clusters(df: DataFrame, window_seconds: int = 12 * 3600) -> DataFrame:
+def _events(points: DataFrame, node: str, window_seconds: int) -> DataFrame:
+    """Stored points with `component`, the smallest `node` of their fire event."""
+    place = [F.col("latitude"), F.col("longitude"), epoch_micros(F.col("data_hora"))]
+    return linked_groups(points, node, place, [LINK_DEGREES, LINK_DEGREES, window_seconds * 1_000_000])
+
+
+def fire_event_clusters(df: DataFrame, window_seconds: int = EVENT_SECONDS) -> DataFrame:
     """Detections linked in space (0.01 degree) and time (12 hours), transitively, as events."""
     located = df.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     points = located.groupBy("satelite", "data_hora", "latitude", "longitude").agg(
         F.max("potencia_radiativa_fogo").alias("frp"), F.min("sigla_uf").alias("uf")
     )
     # Ids must not change between uses, so the numbered detections are written once.
-    numbered = materialize(with_cells(points, window_seconds).withColumn("node", F.monotonically_increasing_id()),
-                           "fire_events")
-    # A cell is a clique: every detection joins its cell's hub (smallest id), and the graph
-    # only has to connect hubs of cells that hold a linked pair.
-    hubs = numbered.groupBy("ci", "cj", "ck").agg(F.min("node").alias("hub"))
-    with_hub = numbered.join(hubs, ["ci", "cj", "ck"])
-    slim = with_hub.select("ci", "cj", "ck", "latitude", "longitude", "t", "hub")
-    q = neighbour_keys(slim, half=True).alias("q")
-    r = slim.alias("r")
-    cross = q.join(r, (F.col("q.ni") == F.col("r.ci")) & (F.col("q.nj") == F.col("r.cj")) & (F.col("q.nk") == F.col("r.ck")))
-    cross = cross.where(linked("q", "r", window_seconds))
-    hub_edges = cross.select(F.col("q.hub").alias("src"), F.col("r.hub").alias("dst")).distinct()
-    comps = connected_components(hub_edges).withColumnRenamed("node", "hub")
-    labelled = with_hub.join(comps, "hub", "left").withColumn("component", F.coalesce("component", "hub"))
+    numbered = materialize(points.withColumn("node", F.monotonically_increasing_id()), "fire_events")
     first = F.min(F.struct("data_hora", "latitude", "longitude"))
-    events = labelled.groupBy("component").agg(
+    events = _events(numbered, "node", window_seconds).groupBy("component").agg(
         F.min("data_hora").alias("event_start"),
         first.alias("first"),
         F.max("data_hora").alias("event_end"),
@@ -156,3 +138,46 @@ def fire_event_clusters(df: DataFrame, window_seconds: int = 12 * 3600) -> DataF
 
 def fire_event_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fire_event_clusters(detections(spark, data_dir))
+
+
+def pixel_events(pixels: DataFrame, window_seconds: int = EVENT_SECONDS) -> DataFrame:
+    """Each located pixel with `event_id`, the smallest pixel_id of its fire event."""
+    located = pixels.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return _events(located, "pixel_id", window_seconds).withColumnRenamed("component", "event_id")
+
+
+def fire_event_clusters_dense(pixels: DataFrame) -> DataFrame:
+    """One row per fire event of a high-resolution sensor, whose pixels may crowd into one place."""
+    return pixel_events(pixels).groupBy("event_id").agg(
+        F.min("data_hora").alias("event_start"),
+        F.max("data_hora").alias("event_end"),
+        F.count("*").alias("pixels"),
+        F.count_distinct("satelite").alias("satellites"),
+        F.max("potencia_radiativa_fogo").alias("max_frp"),
+    )
+
+
+def fire_event_clusters_dense_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fire_event_clusters_dense(read_table(spark, data_dir, "fire_pixels"))
+
+
+def fire_growth_by_hour(pixels: DataFrame) -> DataFrame:
+    """Per fire event and hour: pixels, ground newly on fire, and ground reached so far.
+
+    Ground is counted in cells of a thousandth degree. A cell is new in the first hour in which the
+    event has a pixel there, so a running count needs one row per hour and never a list of cells.
+    """
+    cell = [F.floor(F.col(c) * 1000).alias(name) for c, name in (("latitude", "ci"), ("longitude", "cj"))]
+    hourly = pixel_events(pixels).groupBy("event_id", *cell, hour_start(F.col("data_hora")).alias("hour_start")).agg(
+        F.count("*").alias("pixels"))
+    hourly = materialize(hourly, "fire_growth")
+    new = hourly.groupBy("event_id", "ci", "cj").agg(F.min("hour_start").alias("hour_start")).groupBy(
+        "event_id", "hour_start").agg(F.count("*").alias("new_cells"))
+    growth = hourly.groupBy("event_id", "hour_start").agg(F.sum("pixels").alias("pixels")).join(
+        new, ["event_id", "hour_start"], "left").withColumn("new_cells", F.coalesce("new_cells", F.lit(0).cast("bigint")))
+    so_far = Window.partitionBy("event_id").orderBy("hour_start")
+    return growth.select("event_id", "hour_start", "pixels", "new_cells", F.sum("new_cells").over(so_far).alias("total_cells"))
+
+
+def fire_growth_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fire_growth_by_hour(read_table(spark, data_dir, "fire_pixels"))
