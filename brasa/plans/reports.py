@@ -627,7 +627,7 @@ FROM fire_spots GROUP BY ALL
 # ---------------------------------------------------------------------------------------
 # Grid reports
 
-def _cells(df: DataFrame, cells_per_degree: int) -> DataFrame:
+def grid_cells(df: DataFrame, cells_per_degree: int) -> DataFrame:
     located = df.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return located.withColumn("cell_lat", grid_floor(F.col("latitude"), cells_per_degree)).withColumn(
         "cell_lon", grid_floor(F.col("longitude"), cells_per_degree)
@@ -636,7 +636,7 @@ def _cells(df: DataFrame, cells_per_degree: int) -> DataFrame:
 
 def grid_density(df: DataFrame) -> DataFrame:
     """Monthly detections and peak radiative power on a quarter-degree grid."""
-    return _cells(df, 4).groupBy("ano", "mes", "cell_lat", "cell_lon").agg(
+    return grid_cells(df, 4).groupBy("ano", "mes", "cell_lat", "cell_lon").agg(
         F.count("*").alias("detections"), F.max("potencia_radiativa_fogo").alias("frp_max")
     )
 
@@ -650,7 +650,7 @@ FROM fire_spots WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY AL
 
 def top_grid_cells(df: DataFrame, k: int = 10) -> DataFrame:
     """The k quarter-degree cells with most detections per state and stamped year."""
-    counts = _cells(df, 4).groupBy("sigla_uf", "ano", "cell_lat", "cell_lon").agg(F.count("*").alias("detections"))
+    counts = grid_cells(df, 4).groupBy("sigla_uf", "ano", "cell_lat", "cell_lon").agg(F.count("*").alias("detections"))
     order = [F.col("detections").desc(), F.col("cell_lat").asc(), F.col("cell_lon").asc()]
     ranked = top_k_per_group(counts, ["sigla_uf", "ano"], order, k)
     return ranked.select("sigla_uf", "ano", F.col("rank").cast("int"), "cell_lat", "cell_lon", "detections")
@@ -672,7 +672,7 @@ def approx_top_cells(df: DataFrame, k: int = 20) -> DataFrame:
     exact partial-aggregating count costs no more than a sketch and its error is zero, well
     within any stated bound. Top-k then keeps k rows per task before the final merge.
     """
-    counts = _cells(df, 10).groupBy("cell_lat", "cell_lon").agg(F.count("*").alias("detections"))
+    counts = grid_cells(df, 10).groupBy("cell_lat", "cell_lon").agg(F.count("*").alias("detections"))
     order = [F.col("detections").desc(), F.col("cell_lat").asc(), F.col("cell_lon").asc()]
     best = counts.orderBy(*order).limit(k)
     return best.select(
