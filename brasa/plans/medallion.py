@@ -36,8 +36,9 @@ from brasa.schema import (
     GOLD_COLUMNS,
     GOLD_KEYS,
     GOLD_SCHEMA,
+    INDEX_COLUMN,
 )
-from brasa.session import materialize, read_table, run_folder
+from brasa.session import read_table, run_folder
 from brasa.sources import files, landing, tables
 from brasa.sources.snapshots import SnapshotTable
 
@@ -104,13 +105,12 @@ def bronze_ingest(pipeline: Medallion, lines: DataFrame) -> DataFrame:
 def csv_to_bronze(pipeline: Medallion, path: str) -> DataFrame:
     """Load the CSV extract files at `path` into the bronze table, replacing what it held.
 
-    Records with a wrong number of fields go to the quarantine table, with their file and text.
+    Columns follow each file's header, in any order and with or without the row index. Records with
+    another number of fields than their header go to the quarantine table, with their file and text.
     """
-    # Stored once: whether a record is malformed only shows when all of its fields are read.
-    records = materialize(files.csv_records(pipeline.spark, path), "csv_records")
-    bronze = tables.create_or_replace_table(files.typed_extract(records), pipeline.bronze)
-    rejects = records.select("file", F.col("malformed").alias("line")).where("line IS NOT NULL")
-    tables.create_or_replace_table(rejects, pipeline.quarantine)
+    records = landing.records(files.csv_records(pipeline.spark, path))
+    bronze = tables.create_or_replace_table(landing.typed(records).select(INDEX_COLUMN, *DETECTION_COLUMNS), pipeline.bronze)
+    tables.create_or_replace_table(landing.field_count_rejects(records), pipeline.quarantine)
     return bronze
 
 

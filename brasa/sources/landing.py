@@ -53,7 +53,7 @@ def copy_headers(lines: DataFrame) -> DataFrame:
     """
     header = lines.where(F.col("line_no") == 1)
     cleaned = clean_line(F.col("line"))
-    names = F.transform(csv_fields(cleaned), lambda h: F.when(h == "", F.lit(INDEX_COLUMN)).otherwise(h))
+    names = F.transform(csv_fields(cleaned), lambda h: F.when(F.trim(h) == "", F.lit(INDEX_COLUMN)).otherwise(h))
     base = header.select(
         "file_name",
         "landed_at",

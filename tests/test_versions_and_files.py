@@ -1,11 +1,17 @@
 """CSV files into bronze, gold versions, serving responses, and stream copies that arrive in parts."""
 
+import csv
 import json
+import random
 
+import pytest
+from pyspark.sql import functions as F
+
+from brasa.functions.parsing import csv_fields
 from brasa.plans import incremental, medallion, serving
 from brasa.schema import DETECTION_COLUMNS
 from brasa.session import run_folder
-from brasa.sources import landing
+from brasa.sources import files, landing
 from brasa.streaming.landing_stream import LandingStreamState, run_landing_stream
 from helpers import data_dir
 
@@ -20,6 +26,46 @@ def test_csv_files_load_and_malformed_records_are_set_aside(spark, tmp_path):
     assert {r.line[:8] for r in spark.table(pipeline.quarantine).collect()} == {"1,2020,1", "0,2020,x"}
 
 
+def test_csv_columns_follow_each_file_s_header(spark, tmp_path):
+    # Made up for the test: headers with columns swapped, without the index, incomplete, and with a byte order mark.
+    swapped = ["mes", "ano", *DETECTION_COLUMNS[2:]]
+    row = "2020-01-02T03:04:05,B,PA,7,1.5,2.5,S,,,,"
+    (tmp_path / "plain.csv").write_text(f"{','.join(DETECTION_COLUMNS)}\n2020,1,{row}\n")
+    (tmp_path / "swapped.csv").write_text(f"\ufeff,{','.join(swapped)}\r\n5,2,2021,{row}\r\n\r\n")
+    (tmp_path / "few.csv").write_text("satelite,ano\nX,2022\nY\n")
+    (tmp_path / "empty.csv").write_text("")
+    pipeline = medallion.Medallion.fresh(spark, "csv_headers_test")
+    got = medallion.csv_to_bronze(pipeline, str(tmp_path))
+    assert {(r._c0, r.ano, r.mes, r.id_municipio, r.satelite) for r in got.collect()} == {
+        (None, 2020, 1, 7, "S"), (5, 2021, 2, 7, "S"), (None, 2022, None, None, "X")}
+    assert [r.line for r in spark.table(pipeline.quarantine).collect()] == ["Y"]
+
+
+@pytest.mark.parametrize("stray", [False, True])
+def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path, stray):
+    # Made up for the test: fields with quotes, commas and many line breaks, longer than a task's part of the file.
+    rng = random.Random(8)
+    rows = [["id", "text"]] + [[str(i), "".join(rng.choice(['a', '"', ",", "\n", " é", "\n\n"]) for _ in range(rng.choice([0, 3, 40, 900])))]
+                               for i in range(300)]
+    for name in ("one", "two"):
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator="\n").writerows(rows)
+            file.write('300,"never closed\n301,x\n' if stray else "")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "3000")
+        records = files.csv_records(spark, str(tmp_path))
+        got = records.select("file_name", "line_no", csv_fields(F.col("line")).alias("fields"), "line").collect()
+        parts = spark.read.text(str(tmp_path)).rdd.getNumPartitions()
+    finally:
+        spark.conf.set(setting, before)
+    assert parts > 10
+    want = rows + ([["300", "never closed"], ["301", "x"]] if stray else [])
+    for name in ("one", "two"):
+        assert [r.fields for r in sorted(got, key=lambda r: r.line_no) if f"{name}.csv" in r.file_name] == want
+
+
 def test_gold_changes_add_up_and_rollback_restores(spark):
     folder, keys = data_dir("sf0.001"), ["sigla_uf", "bioma", "mes", "ano"]
     counts = lambda df: {tuple(r) for r in df.groupBy(*keys).count().collect()}
