@@ -5,7 +5,7 @@ snapshot loads   every landed copy, in arrival order, becomes one full-refresh v
 incremental      each run appends the bronze rows of newly landed files only, and
 append           commits them by appending to a manifest of loaded files.
 silver upsert    landed rows are merged into silver by detection identity; only the
-                 hash buckets an update touches are rewritten.
+                 dates on which something changes are rewritten.
 month reload     one stamped month of a silver table partitioned by (ano, mes) is
                  replaced, every other partition left untouched.
 """
@@ -13,14 +13,17 @@ month reload     one stamped month of a silver table partitioned by (ano, mes) i
 from __future__ import annotations
 
 import datetime
+import logging
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brasa.functions.timecols import ntz_literal
 from brasa.operators import cleaning
+from brasa.operators.summary import group_summary
 from brasa.plans.medallion import Medallion, gold_rollback
 from brasa.plans.reports import detections
 from brasa.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, DETECTION_COLUMNS, DETECTION_IDENTITY, GOLD_KEYS
@@ -28,6 +31,8 @@ from brasa.session import materialize, read_table, run_folder
 from brasa.sources import landing
 from brasa.sources.snapshots import SnapshotTable
 
+log = logging.getLogger(__name__)
+
 # ---------------------------------------------------------------------------------------
 # Snapshot loads
 
@@ -92,8 +97,7 @@ def snapshot_as_of_job(spark: SparkSession, data_dir: str, version: int | None =
 def gold_versions(lines: DataFrame, versions: DataFrame) -> DataFrame:
     """The gold summary of every landed copy on its own, told apart by `load`."""
     rows = landing.typed_with(landing.records(lines, versions, carry=["load"]), ["load"])
-    return rows.groupBy("load", *GOLD_KEYS).agg(
-        F.count("*").alias("total_focos"), F.avg("latitude").alias("lat_media"), F.avg("longitude").alias("lon_media"))
+    return group_summary(rows, ["load", *GOLD_KEYS])
 
 
 def gold_changes(older: DataFrame, newer: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -128,11 +132,22 @@ def gold_rollback_job(spark: SparkSession, data_dir: str, version: int = 0) -> D
     return gold_rollback(pipeline, version)
 
 
-def gold_snapshot_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each landed copy's gold changed against the copy before it."""
+def gold_snapshot_diff_job(spark: SparkSession, data_dir: str, older: int | None = None, newer: int | None = None) -> DataFrame:
+    """What each landed copy's gold changed against the version before it, or `newer` against `older`.
+
+    Every copy is kept as a readable gold version.
+    """
+    pipeline = Medallion.fresh(spark, "gold_snapshot_diff")
     lines = read_table(spark, data_dir, "landing_lines")
     versions = copy_versions(lines)
-    gold = materialize(gold_versions(lines, versions).withColumnRenamed("load", "version"), "gold_snapshot_diff")
+    snapshots = pipeline.gold_snapshots()
+    gold = snapshots.load_many(gold_versions(lines, versions), "load", describe=versions.select("load"))
+    if older is not None or newer is not None:
+        latest = snapshots.latest_version() if newer is None else newer
+        against = latest - 1 if older is None else older
+        changes = gold_changes(snapshots.as_of(against), snapshots.as_of(latest))
+        return changes.select(F.lit(latest).cast("bigint").alias("version"), *changes.columns)
+    gold = gold.withColumn("version", F.col("version").cast("bigint"))
     following = gold.withColumn("version", F.col("version") + 1).join(
         versions.select(F.col("load").alias("version")), "version", "left_semi")
     return gold_changes(following, gold, ("version",))
@@ -257,17 +272,12 @@ def incremental_bronze_append_job(spark: SparkSession, data_dir: str) -> DataFra
 # ---------------------------------------------------------------------------------------
 # Silver upsert
 
-UPSERT_BUCKETS = 64
 ORDER_FIELDS = ["landed_at", "file_name", "line_no"]
 UPSERT_COLUMNS = DETECTION_IDENTITY + [c for c in DETECTION_COLUMNS if c not in DETECTION_IDENTITY] + [
     "file_name", "line_no"
 ]
 
 
-def _identity_bucket() -> F.Column:
-    return F.pmod(F.xxhash64(*DETECTION_IDENTITY), F.lit(UPSERT_BUCKETS)).cast("int")
-
-
 def latest_per_identity(rows: DataFrame) -> DataFrame:
     """The last row of each detection identity in (landed_at, file_name, line_no) order.
 
@@ -281,10 +291,11 @@ def latest_per_identity(rows: DataFrame) -> DataFrame:
 
 
 class SilverUpsert:
-    """Silver keyed by detection identity, stored in hash buckets of the identity.
+    """Silver keyed by detection identity, stored in one folder per detection date.
 
-    A merge reads only the buckets its new rows fall in, keeps the later row of each
-    identity, and overwrites just those bucket folders (dynamic partition overwrite).
+    The date is part of the identity, so a merge reads the dates its new rows fall on and no others,
+    and writes back those on which a row was added or replaced. New files hold recent dates and a few
+    late ones; all other folders stay as they are, and merging the same rows again writes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -294,43 +305,47 @@ class SilverUpsert:
     def _stored(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
 
     def merge(self, rows: DataFrame) -> dict:
-        """Merge bronze rows (with landed_at) into silver; returns inserted/updated counts.
+        """Merge bronze rows (with landed_at) into silver; logs and returns how many were inserted and updated.
 
-        The merged content of the touched buckets is first written to a staging folder (so
-        the job never overwrites what it reads), then swapped in bucket by bucket.
+        The merged dates are written to a folder of their own first, so the job never overwrites
+        what it reads.
         """
-        incoming = latest_per_identity(cleaning.replace_sentinel(rows, ["dias_sem_chuva"]))
-        incoming = incoming.withColumn("bucket", _identity_bucket()).withColumn("_src", F.lit(1))
+        day = F.to_date("data_hora").alias("day")
+        incoming = materialize(latest_per_identity(cleaning.replace_sentinel(rows, ["dias_sem_chuva"])).select("*", day), "silver_upsert")
         stored = self._stored()
-        if stored is None:
-            both = incoming
-        else:
-            touched = incoming.select("bucket").distinct()
-            old = stored.join(F.broadcast(touched), "bucket", "left_semi").withColumn("_src", F.lit(0))
-            both = incoming.unionByName(old)
+        both = incoming.withColumn("_new", F.lit(1))
+        if stored is not None:
+            # One value per date of the calendar, so that only their folders are read.
+            days = [r.day for r in incoming.select("day").distinct().collect()]
+            touched = F.col("day").isin([d for d in days if d is not None])
+            if None in days:
+                touched = touched | F.col("day").isNull()
+            both = both.unionByName(stored.where(touched).withColumn("_new", F.lit(0)))
         payload = F.struct(*[F.col(c) for c in UPSERT_COLUMNS if c not in DETECTION_IDENTITY] + [F.col("landed_at")])
-        rank = F.struct(F.struct(*ORDER_FIELDS), F.col("_src"))
-        merged = both.groupBy("bucket", *DETECTION_IDENTITY).agg(
-            F.max_by(payload, rank).alias("p"),
-            F.max(F.when(F.col("_src") == 0, F.struct(*ORDER_FIELDS))).alias("old_order"),
-            F.max(F.when(F.col("_src") == 1, F.struct(*ORDER_FIELDS))).alias("new_order"),
-        )
-        inserted = F.col("old_order").isNull()
-        updated = F.col("old_order").isNotNull() & F.col("new_order").isNotNull() & (F.col("new_order") > F.col("old_order"))
-        stats = Observation("silver_upsert")
-        out = merged.observe(stats, F.count_if(inserted).alias("inserted"), F.count_if(updated).alias("updated"))
-        out = out.select("bucket", *DETECTION_IDENTITY, "p.*")
-        staging = f"{self.path}_staging_{uuid.uuid4().hex[:8]}"
-        out.write.mode("errorifexists").partitionBy("bucket").parquet(staging)
-        (self.spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path))
-        return {"inserted": stats.get["inserted"], "updated": stats.get["updated"]}
+        order = F.struct(*ORDER_FIELDS)
+        merged = both.groupBy("day", *DETECTION_IDENTITY).agg(
+            F.max_by(payload, F.struct(order, F.col("_new"))).alias("p"),
+            F.max(F.when(F.col("_new") == 0, order)).alias("old"), F.max(F.when(F.col("_new") == 1, order)).alias("new"))
+        merged = materialize(merged.select(
+            "day", *DETECTION_IDENTITY, "p.*", F.col("old").isNull().alias("inserted"),
+            F.coalesce(F.col("new") > F.col("old"), F.lit(False)).alias("updated")), "silver_upsert")
+        changes = merged.groupBy("day").agg(F.count_if("inserted").alias("inserted"), F.count_if("updated").alias("updated")).where(
+            "inserted + updated > 0").collect()
+        counts = {kind: sum(r[kind] for r in changes) for kind in ("inserted", "updated")}
+        if changes:
+            changed = F.col("day").isin([r.day for r in changes if r.day is not None])
+            if any(r.day is None for r in changes):
+                changed = changed | F.col("day").isNull()
+            (merged.where(changed).drop("inserted", "updated").hint("rebalance", "day").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path))
+        log.info("silver %s: %d rows inserted, %d updated on %d dates", self.path, *counts.values(), len(changes))
+        return counts
 
     def table(self) -> DataFrame:
         return self.spark.read.parquet(self.path).select(*UPSERT_COLUMNS)

@@ -38,9 +38,9 @@ from brasa.schema import (
     GOLD_SCHEMA,
     INDEX_COLUMN,
 )
-from brasa.session import read_table, run_folder
+from brasa.session import materialize, read_table, run_folder
 from brasa.sources import files, landing, tables
-from brasa.sources.snapshots import SnapshotTable
+from brasa.sources.snapshots import PublishedSnapshots
 
 log = logging.getLogger(__name__)
 
@@ -82,8 +82,8 @@ class Medallion:
     def gold(self) -> str:
         return self.lake.table("gold", self.gold_name)
 
-    def gold_snapshots(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.lake.path("snapshots", "gold"))
+    def gold_snapshots(self) -> PublishedSnapshots:
+        return PublishedSnapshots(self.spark, self.lake.path("snapshots", "gold"), self.gold)
 
 
 # ---------------------------------------------------------------------------------------
@@ -95,10 +95,10 @@ def bronze_ingest(pipeline: Medallion, lines: DataFrame) -> DataFrame:
 
     Returns the bronze table read back.
     """
-    # The lines are split twice rather than kept on the executors' disks in between.
-    records = landing.records(lines)
-    bronze = tables.create_or_replace_table(landing.typed(records).select(*BRONZE_COLUMNS), pipeline.bronze)
-    tables.create_or_replace_table(landing.quarantine(records), pipeline.quarantine)
+    # Stored once with every problem found, so that lines are split and parsed once for both tables.
+    rows = materialize(landing.checked(landing.records(lines)), "bronze_ingest")
+    bronze = tables.create_or_replace_table(rows.where("field_count_ok").select(*BRONZE_COLUMNS), pipeline.bronze)
+    tables.create_or_replace_table(landing.problems(rows), pipeline.quarantine)
     return bronze
 
 
@@ -135,20 +135,18 @@ def silver_clean(pipeline: Medallion, bronze: DataFrame, column: str = "dias_sem
 
 
 def gold_load(pipeline: Medallion, silver: DataFrame) -> DataFrame:
-    """Aggregate silver into gold, keep the load as a snapshot version and replace the gold
-    table (rows and schema). The aggregate is computed once: the snapshot version is written
-    first and the gold table is copied from those few written rows.
+    """Aggregate silver into a new gold version, which becomes the gold table, rows and schema.
+
+    Table and history change together, or not at all when a step fails.
     """
-    snapshots = pipeline.gold_snapshots()
-    version = snapshots.load(gold_summary(silver).select(*GOLD_COLUMNS))
-    written = snapshots.as_of(version)
-    return tables.overwrite_table_schema(written, pipeline.gold)
+    pipeline.gold_snapshots().load(gold_summary(silver).select(*GOLD_COLUMNS))
+    return pipeline.spark.table(pipeline.gold)
 
 
 def gold_rollback(pipeline: Medallion, version: int) -> DataFrame:
     """Make an earlier gold version the current gold table again, as a new version."""
-    snapshots = pipeline.gold_snapshots()
-    return tables.overwrite_table_schema(snapshots.as_of(snapshots.rollback(version)), pipeline.gold)
+    pipeline.gold_snapshots().rollback(version)
+    return pipeline.spark.table(pipeline.gold)
 
 
 def medallion_refresh(pipeline: Medallion, lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ Parsing rules (shared by every reader here):
   * every later non-empty line is a record, split by `brasa.functions.parsing.csv_fields`;
   * a record whose field count differs from its header's is quarantined;
   * fields map to columns by header name; an empty field is NULL and a field that does not
-    parse as its column's type is NULL (and reported by `bad_values`).
+    parse as its column's type is NULL (and reported by `quarantine`).
 
 Plan shape: the per-copy header table is one row per copy, built from line 1 only, and is
 joined to the lines on (file_name, landed_at). Adaptive execution broadcasts it when its
@@ -128,23 +128,29 @@ def field_count_rejects(records_df: DataFrame) -> DataFrame:
     )
 
 
-def bad_values(records_df: DataFrame) -> DataFrame:
-    """One row per non-empty field of a well-formed record that does not parse as its type.
+def checked(records_df: DataFrame) -> DataFrame:
+    """Every record with its typed columns and what is wrong with it, from one pass.
 
-    Columns: file_name, line_no, column_name, line.
+    Added columns: field_count_ok; bad_columns, the names of non-empty fields that do not parse as
+    their type (none in records of a wrong field count); text, the record's text if anything is wrong.
     """
-    ok = records_df.where("field_count_ok")
-    checks = []
-    for name, type_name in _TYPED_COLUMNS:
-        if type_name == "string":
-            continue
-        raw = _field(name)
-        bad = raw.isNotNull() & parse_as(raw, type_name).isNull()
-        checks.append(F.when(bad, F.lit(name)))
-    bad_columns = F.filter(F.array(*checks), lambda c: c.isNotNull())
-    return ok.select(
-        "file_name", "line_no", F.col("text").alias("line"), F.explode(bad_columns).alias("column_name")
-    ).select("file_name", "line_no", "column_name", "line")
+    raw = records_df.select("file_name", "line_no", "field_count_ok", "text",
+                            *[_field(name).alias(f"raw__{name}") for name, _ in _TYPED_COLUMNS])
+    parsed = raw.select("*", *[parse_as(F.col(f"raw__{name}"), type_name).alias(name) for name, type_name in _TYPED_COLUMNS])
+    unread = [F.when(F.col(f"raw__{name}").isNotNull() & F.col(name).isNull(), F.lit(name))
+              for name, type_name in _TYPED_COLUMNS if type_name != "string"]
+    bad = F.when(F.col("field_count_ok"), F.array_compact(F.array(*unread))).otherwise(F.array().cast("array<string>"))
+    found = parsed.withColumn("bad_columns", bad)
+    return found.select("file_name", "line_no", *[name for name, _ in _TYPED_COLUMNS], "field_count_ok", "bad_columns",
+                        F.when(~F.col("field_count_ok") | (F.size("bad_columns") > 0), F.col("text")).alias("text"))
+
+
+def problems(checked_df: DataFrame) -> DataFrame:
+    """One row per problem of the checked records, as in `quarantine`."""
+    wrong = checked_df.where("text IS NOT NULL")
+    columns = F.when(F.col("field_count_ok"), F.col("bad_columns")).otherwise(F.array(F.lit(None).cast("string")))
+    reason = F.when(F.col("field_count_ok"), F.lit("bad_value")).otherwise(F.lit("field_count"))
+    return wrong.select("file_name", "line_no", F.explode(columns).alias("column_name"), reason.alias("reason"), F.col("text").alias("line"))
 
 
 def quarantine(records_df: DataFrame) -> DataFrame:
@@ -152,14 +158,7 @@ def quarantine(records_df: DataFrame) -> DataFrame:
 
     Columns: file_name, line_no, column_name, reason ('field_count' or 'bad_value'), line.
     """
-    counts = field_count_rejects(records_df).select(
-        "file_name", "line_no", F.lit(None).cast("string").alias("column_name"),
-        F.lit("field_count").alias("reason"), "line",
-    )
-    values = bad_values(records_df).select(
-        "file_name", "line_no", "column_name", F.lit("bad_value").alias("reason"), "line"
-    )
-    return counts.unionByName(values)
+    return problems(checked(records_df))
 
 
 def bronze_rows(lines: DataFrame) -> DataFrame:

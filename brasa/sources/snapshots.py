@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brasa.functions.timecols import ntz_literal
+from brasa.sources.tables import point_table_at, table_location
 
 AUDIT_FIELDS = [
     T.StructField("version", T.LongType(), False),
@@ -98,18 +99,20 @@ class SnapshotTable:
         return version
 
     def load_many(self, df: DataFrame, version_col: str, describe: DataFrame | None = None,
-                  operation: str = "overwrite") -> None:
+                  operation: str = "overwrite") -> DataFrame:
         """Write many versions in one job, each row going to the version in `version_col`.
 
         `describe` optionally gives one row per version with the extra audit columns. The
         versions must all be new and consecutive after the latest committed one. Audit rows
-        are appended after the write, with row counts taken from the written folders.
+        are appended after the write, with row counts taken from the written folders. Returns
+        the written rows of all versions, told apart by `version`. Rows are dealt by version first,
+        a large version to several tasks, so that files grow with the data and not with the tasks.
         """
         previous = self.latest_version()
         start = 0 if previous is None else previous + 1
         base = self._new_folder("batch")
         row_schema = df.drop(version_col).schema.json()
-        (df.withColumn("version", F.col(version_col) + F.lit(start)).drop(version_col)
+        (df.withColumn("version", F.col(version_col) + F.lit(start)).drop(version_col).hint("rebalance", "version")
          .write.mode("errorifexists").partitionBy("version").parquet(base))
         written = self.spark.read.parquet(base)
         counts = written.groupBy("version").agg(F.count("*").alias("num_rows"))
@@ -124,6 +127,7 @@ class SnapshotTable:
         ).withColumn("schema_json", F.lit(row_schema)).withColumn(
             "location", F.concat(F.lit(base + "/version="), F.col("version").cast("string")))
         self._append_audit(rows)
+        return written
 
     def as_of(self, version: int | None = None) -> DataFrame:
         """The rows of a committed version (default: the latest), with its own schema."""
@@ -146,3 +150,35 @@ class SnapshotTable:
         No version is lost. An unknown version raises and changes nothing.
         """
         return self.load(self.as_of(version), operation="rollback")
+
+
+class PublishedSnapshots(SnapshotTable):
+    """Snapshots whose latest version is a catalog table.
+
+    The table reads the version's own folder, and the history up to a version lies beside it. The
+    table's location is thus the only record of what is current: one catalog change publishes rows
+    and history together, and a load that fails before it changes neither.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, table: str):
+        super().__init__(spark, root)
+        self.table = table
+
+    def _history_path(self, location: str) -> str:
+        return os.path.join(self.root, "histories", location.rsplit("/versions/", 1)[-1])
+
+    def audit(self) -> DataFrame:
+        location = table_location(self.spark, self.table)
+        if location is None or "/versions/" not in location:
+            return self.spark.createDataFrame([], self._audit_schema())
+        return self.spark.read.schema(self._audit_schema()).parquet(self._history_path(location))
+
+    def _append_audit(self, rows: DataFrame) -> None:
+        new = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self._audit_schema().fields])
+        newest = new.agg(F.max_by(F.struct("num_rows", "schema_json", "location"), "version").alias("v")).first().v
+        schema, location = T.StructType.fromJson(json.loads(newest.schema_json)), newest.location
+        if not newest.num_rows:
+            location = self._new_folder("empty")
+            self.spark.createDataFrame([], schema).write.parquet(location)
+        self.audit().unionByName(new).write.mode("errorifexists").parquet(self._history_path(location))
+        point_table_at(self.spark, self.table, location, schema)

@@ -76,6 +76,11 @@ def _staged_write(df: DataFrame, target: str, fmt: str, partition_by=None) -> No
         # The staging table was created by this call; remove its catalog entry.
         spark.sql(f"DROP TABLE IF EXISTS {stage}")
         raise
+    _take_name(spark, stage, db, name)
+
+
+def _take_name(spark: SparkSession, stage: str, db: str, name: str) -> None:
+    """Rename a staged table to its target name; a table that has it is retired first."""
     retired = retire(spark, f"`{db}`.`{name}`")
     try:
         spark.sql(f"ALTER TABLE {stage} RENAME TO `{db}`.`{name}`")
@@ -131,6 +136,29 @@ def overwrite_table_schema(df: DataFrame, target: str, fmt: str = "parquet") ->
     return df.sparkSession.table(target)
 
 
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """The folder a table reads from; None when there is no such table."""
+    return _describe(spark, table).get("Location") if table_exists(spark, table) else None
+
+
+def point_table_at(spark: SparkSession, target: str, location: str, schema: T.StructType) -> None:
+    """Make `target` read the Parquet files at `location` from now on.
+
+    One catalog change if the table has that schema already; otherwise a new table takes its name
+    and the old one is retired. The files themselves are never moved or removed.
+    """
+    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+    if table_exists(spark, target) and _provider(spark, target) == "parquet" and (
+            _schema_signature(spark.table(target).schema) == _schema_signature(schema)):
+        spark.sql(f"ALTER TABLE {target} SET LOCATION '{quoted}'")
+        spark.catalog.refreshTable(target)
+        return
+    db, name = [p.strip("`") for p in target.split(".", 1)]
+    stage = f"`{db}`.`_stage_{name}_{uuid.uuid4().hex[:10]}`"
+    spark.catalog.createTable(stage, path=location, source="parquet", schema=schema)
+    _take_name(spark, stage, db, name)
+
+
 def read_back(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """Read a table and cast its columns to `schema` (JSON stores longs and strings only)."""
     stored = spark.table(target)

@@ -119,6 +119,25 @@ def test_failed_silver_write_stops_refresh_and_keeps_gold(spark, rows, monkeypat
     assert sorted(map(tuple, spark.table(pipeline.gold).collect()), key=str) == sorted(map(tuple, before), key=str)
 
 
+def test_gold_table_and_history_change_together(spark, rows, monkeypatch):
+    pipeline = medallion.Medallion.fresh(spark, "gold-publish-test")
+    medallion.gold_load(pipeline, rows)
+    first = sorted(map(tuple, spark.table(pipeline.gold).collect()), key=str)
+
+    def fail(*_):
+        raise OSError("catalog unreachable")
+
+    with monkeypatch.context() as patch:
+        patch.setattr("brasa.sources.snapshots.point_table_at", fail)
+        with pytest.raises(OSError):
+            medallion.gold_load(pipeline, rows.where("ano = 2024"))
+    assert pipeline.gold_snapshots().latest_version() == 0
+    assert sorted(map(tuple, spark.table(pipeline.gold).collect()), key=str) == first
+    assert medallion.gold_load(pipeline, rows.where("ano = 1999")).isEmpty()
+    assert sorted(map(tuple, medallion.gold_rollback(pipeline, 0).collect()), key=str) == first
+    assert [r.operation for r in pipeline.gold_snapshots().history().collect()] == ["rollback", "overwrite", "overwrite"]
+
+
 def test_refresh_twice_gives_the_same_gold_and_reports_counts(spark):
     pipeline = medallion.Medallion.fresh(spark, "refresh-twice-test")
     lines = fixture_rows.landing_lines(spark)
@@ -199,7 +218,14 @@ def test_upsert_updates_instead_of_adding(spark):
         "potencia_radiativa_fogo", F.lit(99.0))
     second = silver.merge(changed)
     assert second == {"inserted": 0, "updated": 7}
+    files = set(silver.table().inputFiles())
     assert silver.merge(changed) == {"inserted": 0, "updated": 0}
+    assert set(silver.table().inputFiles()) == files
+    # A changed row of one date leaves the files of all others alone.
+    one = changed.where("data_hora = '2023-08-03 04:30:00'").withColumn("landed_at", F.col("landed_at") + F.expr("INTERVAL 1 DAY"))
+    assert silver.merge(one) == {"inserted": 0, "updated": 1}
+    left = files - set(spark.read.parquet(silver.path).inputFiles())
+    assert left and all("day=2023-08-03" in f for f in left)
     table = silver.table()
     assert table.count() == 7 and table.where("potencia_radiativa_fogo = 99.0").count() == 7
 

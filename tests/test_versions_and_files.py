@@ -77,6 +77,10 @@ def test_gold_changes_add_up_and_rollback_restores(spark):
         if r.change == "removed":
             del current[key]
     assert {(*k, n) for k, n in current.items()} == counts(incremental.snapshot_as_of_job(spark, folder))
+    # Any two versions can be compared, also backwards; a version against itself has no changes.
+    forth = {(*[r[k] for k in keys], r.old_total, r.new_total) for r in incremental.gold_snapshot_diff_job(spark, folder, 0, 1).collect()}
+    back = {(*[r[k] for k in keys], r.new_total, r.old_total) for r in incremental.gold_snapshot_diff_job(spark, folder, 1, 0).collect()}
+    assert forth and forth == back and incremental.gold_snapshot_diff_job(spark, folder, 1, 1).isEmpty()
     restored = incremental.gold_rollback_job(spark, folder, 0).select(*keys, "total_focos")
     assert {tuple(r) for r in restored.collect()} == counts(incremental.snapshot_as_of_job(spark, folder, 0))
 
