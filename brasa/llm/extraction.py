@@ -144,7 +144,7 @@ def pieces(page: str) -> list[Piece]:
     ends at the next block or with its parent.
     """
     tokens: list[tuple[str, str, str]] = []
-    at, size, lower = 0, len(page), None
+    at, size = 0, len(page)
     while at < size:
         found = _TOKEN.match(page, at)
         at = found.end()
@@ -154,9 +154,9 @@ def pieces(page: str) -> list[Piece]:
             name = found["name"].lower()
             tokens.append((found["close"] + name, "", found["attributes"]))
             if name in RAW and not found["close"]:
-                lower = page.lower() if lower is None else lower
-                end = lower.find("</" + name, at)
-                at = size if end < 0 else end
+                # Searched in the page itself: in lower case some letters become two, and places shift.
+                end = re.compile("</" + name, re.IGNORECASE | re.ASCII).search(page, at)
+                at = end.start() if end else size
     ends = _ends([tag for tag, _, _ in tokens])
     articles = _articles(tokens, ends)
     kept, i, inside = [], 0, 0

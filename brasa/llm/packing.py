@@ -41,19 +41,23 @@ def _byte_letters() -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
-def _encoders(vocabulary: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
-    """Encoders for texts without and with runs of white space, from a vocabulary file's content."""
+def _encoders(vocabulary: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding, dict[str, int]]:
+    """Encoders for texts without and with runs of white space, and the special tokens, from a vocabulary file's content."""
     spec = json.loads(vocabulary)
-    special = {token["content"] for token in spec.get("added_tokens", [])}
+    special = {token["content"]: token["id"] for token in spec.get("added_tokens", [])}
     letters = _byte_letters()
     ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tuple(tiktoken.Encoding(name, pat_str=split, mergeable_ranks=ranks, special_tokens={})
-                 for name, split in (("words", _SPLIT), ("runs", _SPLIT_RUNS)))
+    return *(tiktoken.Encoding(name, pat_str=split, mergeable_ranks=ranks, special_tokens={})
+             for name, split in (("words", _SPLIT), ("runs", _SPLIT_RUNS))), special
 
 
 def token_ids(text: str, vocabulary: str) -> list[int]:
-    """The ids of a text; names of special tokens in it are ordinary text."""
-    plain, runs = _encoders(vocabulary)
+    """The ids of a text; a special token's name in it stands for that token."""
+    plain, runs, special = _encoders(vocabulary)
+    named = [name for name in special if name in text]
+    if named:
+        parts = re.split(f"({'|'.join(map(re.escape, sorted(named, key=len, reverse=True)))})", text)
+        return [i for part in parts for i in ([special[part]] if part in special else token_ids(part, vocabulary))]
     return (runs if _RUN.search(text) else plain).encode_ordinary(text)
 
 
@@ -68,20 +72,22 @@ def _pieces(text: Column, vocabulary: str, max_tokens: int, end_id: int) -> Colu
 
     @F.arrow_udf("array<struct<start: bigint, length: bigint, ids: binary, doc_tokens: bigint>>")
     def cut(texts: pa.Array) -> pa.Array:
-        first, starts, lengths, ids, totals = [0], [], [], [], []
+        first, lengths, totals, ids = [0], [], [], []
         for text in texts:
-            found = np.array([*token_ids(text.as_py() or "", vocabulary), end_id], dtype="<u4").tobytes()
-            at = 0
-            for length in piece_lengths(len(found) // 4, max_tokens):
-                starts.append(at)
-                lengths.append(length)
-                ids.append(found[4 * at:4 * (at + length)])
-                totals.append(len(found) // 4)
-                at += length
-            first.append(len(starts))
+            found = token_ids(text.as_py() or "", vocabulary)
+            ids.append(np.array([*found, end_id], dtype="<u4").tobytes())
+            cut = piece_lengths(len(found) + 1, max_tokens)
+            lengths += cut
+            totals.append(len(found) + 1)
+            first.append(len(lengths))
+        # Pieces follow one another without gaps, so all ids are one buffer that is never cut up.
+        sizes, pieces = np.array(lengths, dtype=np.int64), np.diff(first)
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        starts = ends[:-1] - np.repeat(ends[first[:-1]], pieces)
+        data = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(4 * ends), pa.py_buffer(b"".join(ids))])
         parts = pa.StructArray.from_arrays(
-            [pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(ids, pa.binary()),
-             pa.array(totals, pa.int64())], ["start", "length", "ids", "doc_tokens"])
+            [pa.array(starts), pa.array(sizes), data.cast(pa.binary()), pa.array(np.repeat(np.array(totals, dtype=np.int64), pieces))],
+            ["start", "length", "ids", "doc_tokens"])
         return pa.ListArray.from_arrays(pa.array(first, pa.int32()), parts)
 
     return cut(text)

@@ -145,8 +145,8 @@ def keep_one_of_each_group(docs: DataFrame, text: str = "text", shingle_words: i
                            max_bits: int = MAX_BITS) -> DataFrame:
     """`docs` without the near-duplicates: the first row of each group stays, as it was."""
     rows, (file, row) = addressed(docs, "simhash")
-    keyed = rows.withColumn("row_key", F.struct(file, row)) if "row_key" not in rows.columns else rows
-    groups = simhash_groups(keyed.select("row_key", text), ["row_key"], text, None, shingle_words, max_bits)
+    keyed = rows.select(F.struct(file, row).alias("row_key"), F.col(text).alias("text"))
+    groups = simhash_groups(keyed, ["row_key"], "text", None, shingle_words, max_bits)
     kept = groups.where(F.col("row_key") == F.col("first")).select(
         F.col(f"row_key.{file}").alias(file), F.col(f"row_key.{row}").alias(row))
     return rows.join(kept, [file, row], "left_semi").select(*[rows[c] for c in docs.columns])

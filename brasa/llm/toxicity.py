@@ -60,7 +60,7 @@ def stems(word: str) -> list[str]:
 
 
 class _WordKinds(dict):
-    """What each word seen so far counts as. Forgets all at a million words to bound memory."""
+    """What each word seen so far counts as. Forgets all at 100,000 words to bound memory."""
 
     def __init__(self, learned: frozenset[str]):
         super().__init__()
@@ -82,7 +82,7 @@ class _WordKinds(dict):
             kind |= _LEARNED
         if len(word) > 1 and word.isupper():
             kind |= _CAPITALS
-        if len(self) >= 1_000_000:
+        if len(self) >= 100_000:
             self.clear()
         self[token] = kind
         return kind

@@ -73,7 +73,7 @@ def write_warc(pages: DataFrame, path: str, key: str, url: str, page: str, revis
         F.lit("WARC/1.1\r\n"),
         _lines(("WARC-Type", F.when(F.col("again"), "revisit").otherwise("response")),
                ("WARC-Record-ID", F.format_string("<urn:record:%s>", F.col("key").cast("string"))),
-               ("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+               ("WARC-Date", F.date_format(F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
                ("WARC-Target-URI", F.col("url")),
                ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_sha1(F.col("sha1"))))),
         refers,
@@ -131,31 +131,35 @@ def parse_record(data: bytes, at: int) -> tuple[Record | Gap, int]:
     return Record(headers, payload), end + 4
 
 
-def _member(data: bytes, at: int) -> tuple[bytes | None, int]:
-    """A gzip member's content and where the member ends; None if it is damaged."""
+def _member(data: bytes, at: int) -> tuple[bytes, int, bool]:
+    """A gzip member's content, where the member ends, and whether it is intact; if not, what stood before the damage."""
     inflate = zlib.decompressobj(31)
-    content, pos = [], at
-    try:
-        while not inflate.eof and pos < len(data):
-            chunk = data[pos:pos + _CHUNK]
+    content, pos, step = [], at, _CHUNK
+    while not inflate.eof and pos < len(data):
+        before, chunk = inflate.copy(), data[pos:pos + step]
+        try:
             content.append(inflate.decompress(chunk))
             pos += len(chunk)
-    except zlib.error:
-        return None, at
-    return (b"".join(content), pos - len(inflate.unused_data)) if inflate.eof else (None, at)
+        except zlib.error:
+            if step == 1:
+                break
+            # Again in smaller steps, up to the damage.
+            inflate, step = before, max(1, step // 16)
+    return b"".join(content), pos - len(inflate.unused_data), inflate.eof
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, Record | Gap]]:
     """Everything in an archive, in order: valid records, and gaps with the bytes they span.
 
-    Positions are those in the file. Records in a gzip member share the member's span.
+    Positions are those in the file. Records in a gzip member share the member's span; those before
+    the damage in a damaged one come before its gap.
     """
     at, bad_from, reason = 0, -1, ""
     while at < len(data):
         if data.startswith(_GZIP, at):
-            content, end = _member(data, at)
-            found = [] if content is None else [item for _, _, item in salvage(content)]
-            problem = "damaged gzip member" if content is None else ""
+            content, end, intact = _member(data, at)
+            found = [item for _, _, item in salvage(content) if intact or isinstance(item, Record)]
+            problem = "" if intact else "damaged gzip member"
         else:
             item, end = parse_record(data, at)
             found, problem = ([], item.reason) if isinstance(item, Gap) else ([item], "")
@@ -163,7 +167,10 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, Record | Gap]]:
             if bad_from < 0:
                 bad_from, reason = at, problem
             after = _START.search(data, at + 1)
-            at = after.start() if after else len(data)
+            end = after.start() if after else len(data)
+            for item in found:
+                yield at, end, item
+            at = end
             continue
         if bad_from >= 0:
             yield bad_from, at, Gap(reason)

@@ -151,6 +151,10 @@ def test_texts_borrow_their_end_from_the_next_document(spark, tmp_path):
     row = next(r for r in got if r.doc_id == 2)
     following = min(r.text for r in docs.where("doc_id = 3").collect())
     assert row.edited_sha256 == hashlib.sha256(("one"[:3 - 0] + following[:0]).encode()).hexdigest()
+    text, after = (docs.where(F.col("doc_id") == i).first().text for i in (5, 6))
+    borrowed = len(text) // 4
+    row = next(r for r in got if r.doc_id == 5)
+    assert borrowed > 10 and row.edited_sha256 == hashlib.sha256((text[:len(text) - borrowed] + after[:borrowed]).encode()).hexdigest()
 
 
 @pytest.fixture(scope="module")
@@ -162,7 +166,6 @@ def test_packed_ids_are_the_tokenizer_s(spark, vocabulary):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     texts = ["", None, "Hello  world\n\n it's 42!  ", " \t x  y", "<|endoftext|> été", "word " * 3000, "'s 'S 're\r\n\r\nok   "]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     rows = packing.pack(table, ["doc_id"], vocabulary).orderBy("doc_id", "start").collect()
@@ -287,3 +290,43 @@ def test_stages_take_odd_rows_and_empty_tables(spark, tmp_path):
             kept = stage(table).collect()
             assert len(kept) <= 3 * table.count()
     assert simhash.keep_one_of_each_group(docs).where("text LIKE '% %' AND length(text) > 200").count() <= 3
+
+
+def test_letters_that_change_length_in_lower_case_shift_nothing():
+    page = "<article><p>" + "İ" * 40 + " stands <SCRIPT>hidden</SCRIPT> before the rest of it</p></article>"
+    texts = [p.text for p in extraction.pieces(page) if p.text]
+    assert texts == ["İ" * 40 + " stands ", " before the rest of it"]
+
+
+def test_near_duplicates_stage_takes_a_column_named_row_key(spark):
+    docs = spark.createDataFrame([(1, "a b c d e", "x"), (2, "a b c d e", "y"), (3, "other words are here", "z")], "row_key int, text string, file string")
+    kept = simhash.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns and kept.count() == 2
+
+
+def test_record_dates_are_in_utc(spark, tmp_path):
+    import datetime
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        warc.write_warc(spark.createDataFrame([(1, "u", "x")], "id int, url string, html string"), str(tmp_path / "w"), "id", "url", "html")
+        date = warc.read_warc(spark, str(tmp_path / "w")).select(F.element_at("headers", "warc-date")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    age = datetime.datetime.now(datetime.timezone.utc) - datetime.datetime.fromisoformat(date)
+    assert abs(age.total_seconds()) < 600
+
+
+def test_records_before_the_damage_in_a_gzip_member_are_kept():
+    # Deliberately corrupted for the test: many records in one member, bytes overwritten in its middle.
+    rng = random.Random(12)
+    record = lambda i, body: (f"WARC/1.1\r\nWARC-Record-ID: {i}\r\nWARC-Type: resource\r\nContent-Length: {len(body)}\r\n\r\n{body}\r\n\r\n").encode()
+    whole = b"".join(record(i, words(rng, 400)) for i in range(200))
+    packed = bytearray(gzip.compress(whole))
+    middle = len(packed) // 2
+    packed[middle:middle + 40] = bytes(40)
+    found = list(warc.salvage(bytes(packed) + gzip.compress(record("last", "x"))))
+    kept = [item.headers["warc-record-id"] for _, _, item in found if isinstance(item, warc.Record)]
+    assert kept[:90] == [str(i) for i in range(90)] and kept[-1] == "last"
+    assert any(isinstance(item, warc.Gap) for _, _, item in found)
