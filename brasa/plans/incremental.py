@@ -237,7 +237,7 @@ class IncrementalBronze:
             if "PATH_NOT_FOUND" in str(err):
                 return self.spark.createDataFrame([], BRONZE_SCHEMA)
             raise
-        return rows.join(F.broadcast(runs), "run_id", "left_semi").select(*BRONZE_COLUMNS)
+        return rows.join(runs, "run_id", "left_semi").select(*BRONZE_COLUMNS)
 
 
 def arrival_cutoffs(lines: DataFrame, parts: int = 3) -> list:
