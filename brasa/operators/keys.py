@@ -86,30 +86,39 @@ def consecutive_key(df: DataFrame, name: str = "id") -> DataFrame:
 
 def running_total(df: DataFrame, order_by: Sequence[str | Column], value: str, name: str = "running",
                   num_partitions: int | None = None) -> DataFrame:
-    """Append the inclusive running sum of the non-negative integer `value` in a global order.
+    """Append the inclusive running sum of the non-negative integer `value` in a global order."""
+    return running_totals(df, order_by, {value: name}, num_partitions)
+
+
+def running_totals(df: DataFrame, order_by: Sequence[str | Column], names: dict[str, str],
+                   num_partitions: int | None = None) -> DataFrame:
+    """Append inclusive running sums of non-negative integers in a global order: {value: name of its sum}.
 
     A two-level scan: rows are range-partitioned and sorted on the order (plus an input
-    position tie-breaker); each partition's own running sum is taken over its Arrow batches
+    position tie-breaker); each partition's own running sums are taken over its Arrow batches
     in order and stored, and the sums of all earlier partitions (a table of one row per
     partition) are added. No task ever holds more than its range partition.
     """
     tie = "__brasa_tie"
-    local_sum = "__brasa_local"
+    local = {value: f"__brasa_local_{i}" for i, value in enumerate(names)}
     keyed = df.withColumn(tie, F.monotonically_increasing_id())
     cols = _sort_orders(list(order_by) + [tie])
     ranged = keyed.repartitionByRange(num_partitions or _shuffle_partitions(df), *cols).sortWithinPartitions(*cols)
     tagged = ranged.drop(tie).withColumn(_PART, F.spark_partition_id())
-    schema = T.StructType(tagged.schema.fields + [T.StructField(local_sum, T.LongType(), False)])
+    schema = T.StructType(tagged.schema.fields + [T.StructField(c, T.LongType(), False) for c in local.values()])
 
     def scan(batches):
-        carry = 0
+        carry = dict.fromkeys(local, 0)
         for batch in batches:
-            sums = batch[value].astype("int64").cumsum() + carry
-            if len(sums):
-                carry = int(sums.iloc[-1])
-            yield batch.assign(**{local_sum: sums})
+            sums = {value: batch[value].astype("int64").cumsum() + carry[value] for value in local}
+            if len(batch):
+                carry = {value: int(found.iloc[-1]) for value, found in sums.items()}
+            yield batch.assign(**{local[value]: found for value, found in sums.items()})
 
     stored = materialize(tagged.mapInPandas(scan, schema), "running_total")
-    offsets = _offsets(stored.groupBy(_PART).agg(F.max(local_sum).alias("__brasa_total")), "__brasa_total")
+    totals = stored.groupBy(_PART).agg(*[F.max(c).alias(c) for c in local.values()])
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PART, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_offset") for c in local.values()])
     joined = stored.join(F.broadcast(offsets), _PART)
-    return joined.select(*df.columns, (F.col(_OFFSET) + F.col(local_sum)).cast("bigint").alias(name))
+    return joined.select(*df.columns, *[(F.col(f"{local[value]}_offset") + F.col(local[value])).cast("bigint").alias(name)
+                                        for value, name in names.items()])

@@ -74,6 +74,10 @@ class Medallion:
     def quarantine(self) -> str:
         return self.lake.table("bronze", f"{self.bronze_name}_quarantine")
 
+    @property
+    def headers(self) -> str:
+        return self.lake.table("bronze", f"{self.bronze_name}_headers")
+
     @property
     def silver(self) -> str:
         return self.lake.table("silver", self.silver_name)
@@ -107,8 +111,12 @@ def csv_to_bronze(pipeline: Medallion, path: str) -> DataFrame:
 
     Columns follow each file's header, in any order and with or without the row index. Records with
     another number of fields than their header go to the quarantine table, with their file and text.
+    The headers table names the columns that each file lacks, which are NULL in its rows, and those
+    that are not known, which are not loaded.
     """
-    records = landing.records(files.csv_records(pipeline.spark, path))
+    lines = files.csv_records(pipeline.spark, path)
+    tables.create_or_replace_table(landing.header_differences(lines), pipeline.headers)
+    records = landing.records(lines)
     bronze = tables.create_or_replace_table(landing.typed(records).select(INDEX_COLUMN, *DETECTION_COLUMNS), pipeline.bronze)
     tables.create_or_replace_table(landing.field_count_rejects(records), pipeline.quarantine)
     return bronze
@@ -150,9 +158,12 @@ def gold_rollback(pipeline: Medallion, version: int) -> DataFrame:
 
 
 def medallion_refresh(pipeline: Medallion, lines: DataFrame) -> DataFrame:
-    """Rebuild bronze, silver and gold in that order; any failure stops the later layers."""
+    """Rebuild bronze, silver and gold in that order; any failure stops the later layers.
+
+    Silver keeps the file and line of every row, so that a file can be taken out again.
+    """
     bronze = bronze_ingest(pipeline, lines)
-    silver = silver_clean(pipeline, bronze.drop("file_name", "line_no", "_c0"))
+    silver = silver_clean(pipeline, bronze.drop("_c0"))
     return gold_load(pipeline, silver.drop("id"))
 
 

@@ -34,7 +34,7 @@ from brasa.functions.parsing import (
     parse_long,
     parse_timestamp,
 )
-from brasa.schema import BRONZE_FIELDS, DETECTION_COLUMNS, INDEX_COLUMN
+from brasa.schema import BRONZE_FIELDS, DETECTION_COLUMNS, DETECTION_IDENTITY, INDEX_COLUMN
 from brasa.functions.timecols import seconds_between
 
 # Columns of a bronze record with their type names, in output order.
@@ -45,6 +45,9 @@ CANONICAL_HEADER = [INDEX_COLUMN] + DETECTION_COLUMNS
 
 COPY_KEYS = ["file_name", "landed_at"]
 
+# What every detection has.
+REQUIRED_COLUMNS = ["ano", "mes", *DETECTION_IDENTITY]
+
 
 def copy_headers(lines: DataFrame) -> DataFrame:
     """One row per landed copy: (file_name, landed_at, has_bom, header_line, header_names).
@@ -153,6 +156,39 @@ def problems(checked_df: DataFrame) -> DataFrame:
     return wrong.select("file_name", "line_no", F.explode(columns).alias("column_name"), reason.alias("reason"), F.col("text").alias("line"))
 
 
+def repaired(records_df: DataFrame) -> DataFrame:
+    """Bronze rows of records that could not be loaded as written, with `status` after their place.
+
+    A comma may stand for the decimal point. A record with too few fields may have broken off within
+    its last one, which is NULL then, as are those that are missing. 'loaded' are records without
+    too many fields that have all columns every detection has; the others are 'rejected' and hold
+    nothing but NULLs.
+    """
+    size = F.size("fields")
+    whole = records_df.withColumns({
+        "too_long": size > F.col("header_width"),
+        "fields": F.when(size < F.col("header_width"), F.slice("fields", F.lit(1), size - 1)).otherwise(F.col("fields"))})
+    raw = whole.select("file_name", "line_no", "too_long", *[_field(name).alias(f"raw__{name}") for name, _ in _TYPED_COLUMNS])
+
+    def parsed(name: str, type_name: str) -> Column:
+        text = F.col(f"raw__{name}")
+        # Two commas would become two points, which no number has.
+        return parse_double(F.translate(text, ",", ".")) if type_name == "double" else parse_as(text, type_name)
+
+    rows = raw.select("file_name", "line_no", "too_long", *[parsed(*column).alias(column[0]) for column in _TYPED_COLUMNS])
+    loaded = ~F.col("too_long") & ~F.greatest(*[F.col(c).isNull() for c in REQUIRED_COLUMNS])
+    marked = rows.withColumn("status", F.when(loaded, F.lit("loaded")).otherwise(F.lit("rejected")))
+    return marked.select("file_name", "line_no", "status", *[
+        F.when(F.col("status") == "loaded", F.col(name)).alias(name) for name, _ in _TYPED_COLUMNS])
+
+
+def header_differences(lines: DataFrame) -> DataFrame:
+    """Per file's latest copy, the columns its header lacks and those that bronze doesn't know."""
+    known, wanted = [F.array(*map(F.lit, names)) for names in (CANONICAL_HEADER, DETECTION_COLUMNS)]
+    return latest_copies(lines).select("file_name", F.array_except(wanted, "header_names").alias("missing"),
+                                       F.array_except("header_names", known).alias("unknown"))
+
+
 def quarantine(records_df: DataFrame) -> DataFrame:
     """Every record bronze cannot load as written, with the reason.
 

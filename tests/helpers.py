@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["fire_spots", "landing_lines", "serving_requests"]
+TABLES = ["fire_spots", "fire_pixels", "landing_lines", "serving_requests"]
 
 
 def data_dir(scale: str) -> str:

@@ -39,6 +39,9 @@ def test_csv_columns_follow_each_file_s_header(spark, tmp_path):
     assert {(r._c0, r.ano, r.mes, r.id_municipio, r.satelite) for r in got.collect()} == {
         (None, 2020, 1, 7, "S"), (5, 2021, 2, 7, "S"), (None, 2022, None, None, "X")}
     assert [r.line for r in spark.table(pipeline.quarantine).collect()] == ["Y"]
+    headers = {r.file_name.rsplit("/", 1)[-1]: (r.missing, r.unknown) for r in spark.table(pipeline.headers).collect()}
+    few = [c for c in DETECTION_COLUMNS if c not in ("satelite", "ano")]
+    assert headers == {"plain.csv": ([], []), "swapped.csv": ([], []), "few.csv": (few, [])}
 
 
 @pytest.mark.parametrize("stray", [False, True])
