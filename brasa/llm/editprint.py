@@ -1,16 +1,17 @@
 """Order MinHash: fingerprints whose likeness follows edit distance, not just shared words.
 
-A text's k-mers are its runs of `KMER_CHARS` characters, numbered by occurrence where they repeat.
-The last ones are shorter.
-Each of the fingerprint's parts picks the k-mers that come first in an order of its own, puts
-them back in text order and hashes the tuple. Two texts agree in a part if they share the same
-k-mers in the same order, so moving a passage shows as well as changing one.
+A text's k-mers are its runs of `KMER_CHARS` characters; the last ones are shorter. Where one repeats,
+its first and its last occurrence count as two. Their hashes put them on a ring with a point for
+each part of the fingerprint. A part picks the first k-mer behind its own point and the first behind
+another part's, puts them back in text order and hashes the tuple. Two texts agree in a part if they
+share the same k-mers in the same order, so moving a passage shows as well as changing one.
+
+Everything is made of SQL functions. Only k-mers close behind a point can be picked, so most are
+dropped before anything is counted; texts where that leaves too few are done again with all.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,62 +20,79 @@ from brasa.session import materialize, read_table
 
 KMER_CHARS = 5
 PARTS = 32
-#: K-mers share a number with their place in the text, which takes the lower bits.
-_PLACE = np.uint64((1 << 26) - 1)
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-#: So many numbers are ordered at a time.
-_BLOCK = 1 << 16
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    """Numbers of 64 bits scattered over their range, each to one of its own."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
-_ORDERS = _mixed(np.arange(1, 2 * PARTS + 1, dtype=np.uint64) * _STEP).reshape(2, PARTS, 1)
-
-
-def fingerprint(text: str) -> np.ndarray:
-    """The fingerprint of a text: `PARTS` numbers of 32 bits."""
-    codes = np.frombuffer((text or "\0").encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
-    size = len(codes)
-    padded = np.concatenate([codes, np.zeros(KMER_CHARS - 1, dtype=np.uint64)])
-    kmers = padded[:size]
-    for i in range(1, KMER_CHARS):
-        kmers = kmers * _STEP + padded[i:size + i]
-    # Sorted with their places, equal k-mers stand together in text order.
-    ranked = np.sort((_mixed(kmers) & ~_PLACE) | (np.arange(size, dtype=np.uint64) & _PLACE))
-    kmers, places = ranked & ~_PLACE, ranked & _PLACE
-    at = np.arange(size)
-    begins = np.maximum.accumulate(np.where(np.concatenate([[True], kmers[1:] != kmers[:-1]]), at, 0))
-    kmers = _mixed(kmers + (at - begins).astype(np.uint64))
-    parts = []
-    step = max(1, _BLOCK // size)
-    for k in range(0, PARTS, step):
-        order = (kmers ^ _ORDERS[0, k:k + step]) * (_ORDERS[1, k:k + step] | np.uint64(1))
-        first = order.argmin(axis=1)
-        order[np.arange(len(order)), first] = np.iinfo(np.uint64).max
-        second = order.argmin(axis=1)
-        swap = places[first] > places[second]
-        a, b = np.where(swap, second, first), np.where(swap, first, second)
-        parts.append(_mixed(kmers[a] * _STEP + kmers[b]) & np.uint64(0xFFFFFFFF))
-    return np.concatenate(parts)
-
-
-def add_fingerprints(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """`rows` with a fingerprint for each text column: {text column: name of the new column}.
-
-    A fingerprint is an array of numbers of 32 bits. Null and empty texts have the same one.
-    """
-    @F.arrow_udf("array<bigint>")
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        flat = [fingerprint(text.as_py() or "") for text in texts]
-        values = np.concatenate(flat).astype(np.int64) if flat else np.empty(0, dtype=np.int64)
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(flat) + 1, dtype=np.int32) * PARTS), pa.array(values))
+#: Distance between two points of the ring.
+_ARC = (1 << 64) // PARTS
+_POINTS = [-(1 << 63) + i * _ARC for i in range(PARTS)]
+#: A part's second k-mer is the first behind the point so many farther on.
+_SECOND = 11
+#: Exclusive or with this moves a hash behind another point, at the same distance.
+_LAST = 11 * _ARC
+#: K-mers kept behind each point, on average.
+_NEAR = 8
+#: Characters of a text that are cut into k-mers at a time.
+_STRETCH = 4096
+
+
+def _runs(text: Column, size: int, ahead: int) -> Column:
+    """Successive runs of `size` characters, each with up to `ahead` that follow it."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{size + ahead}}})).{{1,{size}}}"), F.lit(1))
+
 
-    return rows.withColumns({new: fingerprints(F.col(text)) for text, new in columns.items()})
+def _rings(texts: DataFrame, keys: list[str], text: str, whole: bool) -> DataFrame:
+    """(keys, ring, starts): a text's numbered k-mers in order of their hashes, and the first behind each point.
+
+    `ring` holds hash and place. Unless `whole`, it lacks most k-mers far from a point.
+    """
+    # Empty texts have one k-mer, which no other text has.
+    filled = F.when(F.coalesce(text, F.lit("")) == "", F.lit("\0")).otherwise(F.col(text))
+    reach = F.lit(_ARC) if whole else (F.least(F.lit(1.0), _NEAR * PARTS / F.length("text")) * _ARC).cast("bigint")
+    stretches = texts.select(*keys, filled.alias("text")).select(
+        *keys, reach.alias("reach"), F.posexplode(_runs(F.col("text"), _STRETCH, KMER_CHARS - 1)).alias("stretch", "part"))
+    kmers = stretches.select(*keys, "reach", "stretch", F.posexplode(_runs(F.col("part"), 1, KMER_CHARS - 1)).alias("at", "kmer"))
+    hashed = kmers.where(F.col("at") < _STRETCH).select(
+        *keys, "reach", (F.col("stretch").cast("bigint") * _STRETCH + F.col("at")).alias("place"), F.xxhash64("kmer").alias("hash"))
+    near = F.col("hash").bitwiseAND(F.lit(_ARC - 1)) < F.col("reach")
+    # A text's first k-mer always goes on, so that no text is lost.
+    counted = hashed.where(near | (F.col("place") == 0)).groupBy(*keys, "hash", near.alias("near")).agg(
+        F.min("place").alias("place"), F.max("place").alias("last"))
+    first = F.struct("hash", "place")
+    last = F.struct(F.col("hash").bitwiseXOR(F.lit(_LAST)).alias("hash"), F.col("last").alias("place"))
+    numbered = counted.select(*keys, "near", F.explode(
+        F.when(F.col("last") > F.col("place"), F.array(first, last)).otherwise(F.array(first))).alias("kmer"))
+    rings = numbered.groupBy(*keys).agg(F.sort_array(F.collect_list(F.when(F.col("near"), F.col("kmer")))).alias("ring"))
+    points = F.array(*map(F.lit, _POINTS))
+    merged = rings.select(*keys, "ring", F.sort_array(F.concat(F.col("ring.hash"), points)).alias("merged"))
+    # Before a point lie the earlier points as well.
+    return merged.select(*keys, "ring", F.array(*[
+        F.array_position("merged", F.lit(p)).cast("int") - 1 - i for i, p in enumerate(_POINTS)]).alias("starts"))
+
+
+def _parts(rings: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, fingerprint, sure): `sure` if a k-mer follows each point before the next one."""
+    starts = [F.get("starts", F.lit(i)) for i in range(PARTS)]
+    behind = [after - start for start, after in zip(starts, [*starts[1:], F.size("ring")])]
+    size = F.greatest(F.size("ring"), F.lit(1))
+    picked = rings.select(*keys, (F.least(*behind) > 0).alias("sure"),
+                          F.transform("starts", lambda start: F.get("ring", F.pmod(start, size))).alias("picked"))
+
+    def part(a: Column, b: Column) -> Column:
+        ordered = F.when(a["place"] <= b["place"], F.xxhash64(a["hash"], b["hash"])).otherwise(F.xxhash64(b["hash"], a["hash"]))
+        return ordered.bitwiseAND(F.lit(0xFFFFFFFF))
+
+    turned = F.concat(F.slice("picked", _SECOND + 1, PARTS), F.slice("picked", 1, _SECOND))
+    return picked.select(*keys, F.zip_with("picked", turned, part).alias("fingerprint"), "sure")
+
+
+def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
+    """(keys, fingerprint) of each text, an array of numbers of 32 bits.
+
+    Rows with equal keys must have equal texts and give one row. Null and empty texts have the same
+    fingerprint. Texts that are already dealt by a key are not moved.
+    """
+    first = materialize(_parts(_rings(texts, keys, text, whole=False), keys), "fingerprints")
+    unsure = first.where(~F.col("sure")).select(*keys)
+    again = _parts(_rings(texts.join(unsure, keys, "left_semi"), keys, text, whole=True), keys)
+    return first.where("sure").unionByName(again).drop("sure")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -120,13 +138,17 @@ def edit_fingerprints_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     links = successors(docs, "doc_id", F.length(F.coalesce("text", F.lit(""))))
     texts = with_borrowed_ends(docs, links, "doc_id", "text")
-    prints = add_fingerprints(texts, {"text": "fingerprint", "edited": "edited_fingerprint"}).select(
-        "id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        "fingerprint", "edited_fingerprint")
-    stored = materialize(prints, "edit_fingerprints")
-    following = stored.select(F.col("id").alias("after"), "fingerprint").groupBy("after").agg(F.min("fingerprint").alias("next"))
+    # Rows may share an id, so their texts' hashes are keys as well.
+    texts = texts.withColumns({"plain_hash": F.xxhash64("text"), "edited_hash": F.xxhash64("edited")})
+    both = F.array(F.struct(F.col("plain_hash").alias("hashed"), "text"), F.struct(F.col("edited_hash").alias("hashed"), F.col("edited").alias("text")))
+    prints = materialize(fingerprints(texts.select("id", F.inline(both)), ["id", "hashed"]), "edit_fingerprints")
+    about = texts.select("id", "plain_hash", "edited_hash", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    plain = prints.select("id", F.col("hashed").alias("plain_hash"), "fingerprint")
+    edited = prints.select("id", F.col("hashed").alias("edited_hash"), F.col("fingerprint").alias("edited_fingerprint"))
+    found = materialize(about.join(plain, ["id", "plain_hash"]).join(edited, ["id", "edited_hash"]), "edit_fingerprints")
+    following = found.groupBy(F.col("id").alias("after")).agg(F.min("fingerprint").alias("next"))
     nexts = links.join(following, "after").select(F.col("before").alias("id"), "next")
-    return stored.join(nexts, "id").select(
+    return found.join(nexts, "id").select(
         "id.doc_id", "n_chars", "edited_sha256", as_text(F.col("fingerprint")).alias("fingerprint"),
         as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),

@@ -121,14 +121,18 @@ def test_shards_move_only_into_the_new_one(spark):
     assert 600 < sum(r.grown_shard == 3 for r in got) < 1000
 
 
+def likenesses(pairs):
+    """The likeness of the texts `a` and `b` of each row, in order of `id`."""
+    a, b = [editprint.fingerprints(pairs, ["id"], c).withColumnRenamed("fingerprint", f"f{c}") for c in "ab"]
+    return [r.near for r in a.join(b, "id").orderBy("id").select(editprint.likeness(F.col("fa"), F.col("fb")).alias("near")).collect()]
+
+
 def test_order_minhash_notices_order_and_edits(spark):
     rng = random.Random(6)
     text = words(rng, 400).split()
     rows = [(0, " ".join(text), " ".join(text)), (1, " ".join(text), " ".join(text[:390])), (2, " ".join(text), words(rng, 400)),
             (3, " ".join(text), " ".join(text[200:] + text[:200])), (4, None, ""), (5, "x " * 500, "x " * 499)]
-    table = spark.createDataFrame(rows, "id int, a string, b string")
-    prints = editprint.add_fingerprints(table, {"a": "fa", "b": "fb"})
-    near = {r.id: r.near for r in prints.select("id", editprint.likeness(F.col("fa"), F.col("fb")).alias("near")).collect()}
+    near = likenesses(spark.createDataFrame(rows, "id int, a string, b string"))
     assert near[0] == near[4] == 1 and near[2] == 0 and near[1] > 0.75 and near[5] > 0.75
     assert near[3] < near[1]
 
@@ -138,12 +142,22 @@ def test_likeness_of_short_and_unspaced_texts(spark):
     short = [words(rng, n) for n in (4, 6, 8, 10) for _ in range(10)]
     unspaced = ["".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(80)) for _ in range(10)]
     pairs = [(t, t[:len(t) - len(t) // 4] + "z" * (len(t) // 4)) for t in short + unspaced]
-    prints = editprint.add_fingerprints(spark.createDataFrame(pairs, "a string, b string"), {"a": "fa", "b": "fb"})
-    near = [r[0] for r in prints.select(editprint.likeness(F.col("fa"), F.col("fb"))).collect()]
+    near = likenesses(spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "id int, a string, b string"))
     kept = [(len(t) - len(t) // 4 - 4, len(t)) for t, _ in pairs]
     assert min(near) > 0 and abs(np.mean(near) - np.mean([(k / (2 * n - k)) ** 2 for k, n in kept])) < 0.05
 
 
+def test_dropping_distant_kmers_changes_no_fingerprint(spark):
+    rng = random.Random(12)
+    texts = [words(rng, n) for n in (1, 60, 70, 400, 3000)] * 2 + ["ab" * 9000, "z" * 4097, "\U0001f525 " * 3000 + "end", None, ""]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts) for _ in range(1 + i % 2)], "id int, text string")
+    got = {r.id: r.fingerprint for r in editprint.fingerprints(table, ["id"]).collect()}
+    whole = {r.id: r.fingerprint for r in editprint._parts(editprint._rings(table, ["id"], "text", whole=True), ["id"]).collect()}
+    assert got == whole and len(got) == len(texts)
+    assert [got[i] for i in range(5)] == [got[i + 5] for i in range(5)] and got[13] == got[14]
+    assert all(len(f) == editprint.PARTS for f in got.values())
+
+
 def test_texts_borrow_their_end_from_the_next_document(spark, tmp_path):
     docs = odd_documents(spark, str(tmp_path / "documents.parquet"))
     got = editprint.edit_fingerprints_job(spark, str(tmp_path)).collect()
