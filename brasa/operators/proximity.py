@@ -54,7 +54,8 @@ def _reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fronts over as many rows as fit in memory; what is left of them counts with the next ones."""
     held, rows = [], 0
     for batch in batches:
-        held.append(pa.Table.from_batches([batch]))
+        # Named anew, as Spark's batches may declare columns without nulls, which reduced tables do not.
+        held.append(pa.table(batch.columns, names=_FRONT))
         rows += batch.num_rows
         if rows >= _ROWS_AT_ONCE:
             held = [_fronts_of(pa.concat_tables(held))]

@@ -4,9 +4,11 @@ import datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from brasa.operators import proximity
 from brasa.operators.proximity import _front, linked_groups
 from brasa.plans import spatial
 from helpers import assert_same_rows, data_dir, spark_frame
@@ -88,3 +90,15 @@ def test_fronts_keep_what_nothing_beats():
     best = {tuple(p) for p in points if not ((points >= p).all(axis=1) & (points > p).any(axis=1)).any()}
     found = _front(points)
     assert {tuple(p) for p in found} == best and len(found) == len(best)
+
+
+def test_fronts_over_more_rows_than_are_held_at_once(monkeypatch):
+    """Batches declare `upper` as never null, which the fronts held from earlier ones do not."""
+    monkeypatch.setattr(proximity, "_ROWS_AT_ONCE", 100)
+    rng = np.random.default_rng(2)
+    points = rng.integers(0, 12, (600, 3)).astype(float)
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), pa.field("upper", pa.int64(), nullable=False)] + [(f"v_{i}", pa.float64()) for i in range(3)])
+    batches = [pa.record_batch([pa.array([7] * 60), pa.array([8] * 60), pa.array([1] * 60), *map(pa.array, part.T)], schema=schema)
+               for part in np.split(points, 10)]
+    found = pa.Table.from_batches(proximity._reduce(iter(batches))).to_pandas()
+    assert set(map(tuple, found[["v_0", "v_1", "v_2"]].to_numpy())) == set(map(tuple, _front(points)))
