@@ -4,6 +4,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from brasa.operators.hull import convex_hulls, corners
 from brasa.plans import damage
@@ -73,3 +74,14 @@ def test_perimeters_match_brute_force(spark, scale):
         ring = [[x / 1e5, y / 1e5] for x, y in wrapped(points)]
         shape = {1: ("Point", ring[0]), 2: ("LineString", ring)}.get(len(ring), ("Polygon", [[*ring, ring[0]]]))
         assert json.loads(got[event].perimeter) == {"type": shape[0], "coordinates": shape[1]} and got[event].corners == len(ring)
+
+
+def test_perimeter_of_a_crowd_around_a_corner_of_cells(spark):
+    """More pixels than a task holds at once, all in one fire."""
+    spot = [((F.col("id") * step) % 801 - 400).cast("double") / 100_000 for step in (1, 7)]
+    crowd = spark.range(0, 250_000, 1, 1).select(
+        F.col("id").alias("pixel_id"), spot[0].alias("latitude"), spot[1].alias("longitude"), F.expr("TIMESTAMP_NTZ '2024-08-01 10:00:00'").alias("data_hora"))
+    row, = damage.fire_event_perimeters(crowd).collect()
+    ring = json.loads(row.perimeter)["coordinates"][0]
+    assert row.event_id == 0 and ring[0] == ring[-1] and row.corners == len(ring) - 1
+    assert {min(p[i] for p in ring) for i in (0, 1)} == {-0.004} and {max(p[i] for p in ring) for i in (0, 1)} == {0.004}
