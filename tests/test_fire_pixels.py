@@ -102,3 +102,14 @@ def test_fronts_over_more_rows_than_are_held_at_once(monkeypatch):
                for part in np.split(points, 10)]
     found = pa.Table.from_batches(proximity._reduce(iter(batches))).to_pandas()
     assert set(map(tuple, found[["v_0", "v_1", "v_2"]].to_numpy())) == set(map(tuple, _front(points)))
+
+
+def test_growth_of_a_crowd_around_a_corner_of_cells(spark):
+    """More pixels than a task holds at once, in two hours of one fire."""
+    spot = [((F.col("id") * step) % 801 - 400).cast("double") / 100_000 for step in (1, 7)]
+    hour = F.when(F.col("id") < 200_000, F.lit("2024-08-01 10:00:00")).otherwise(F.lit("2024-08-01 11:30:00")).cast("timestamp_ntz")
+    crowd = spark.range(0, 250_000, 1, 1).select(
+        F.col("id").alias("pixel_id"), spot[0].alias("latitude"), spot[1].alias("longitude"), hour.alias("data_hora"))
+    first, second = sorted(spatial.fire_growth_by_hour(crowd).collect(), key=lambda r: r.hour_start)
+    assert (first.event_id, first.pixels, second.event_id, second.pixels) == (0, 200_000, 0, 50_000)
+    assert first.total_cells == first.new_cells > 0 == second.new_cells and second.total_cells == first.total_cells
