@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from brasa.operators.nearest import nearest_label
 from brasa.plans import planning
 from helpers import assert_same_rows, data_dir, duckdb_frame, spark_frame
 
@@ -36,6 +37,20 @@ def test_nearest_municipality_far_off_tied_and_missing(spark):
     assert len(alone) == len(got) and all(r.distance is None and r.id_municipio is None for r in alone)
 
 
+def test_nearest_label_of_crowded_places_matches_brute_force(spark):
+    """Places that share cells with one another and with points, on both sides of the origin, with repeats and ties."""
+    rng = np.random.default_rng(8)
+    places = np.round(np.concatenate([rng.normal(0, spread, (700, 2)) for spread in (0.001, 0.01, 1)]), 4)
+    points = np.round(np.concatenate([rng.normal(0, spread, (300, 2)) for spread in (0.002, 0.02, 3)]), 4)
+    labels = rng.integers(1, 9, len(points))
+    rows = spark.createDataFrame(pd.DataFrame(places, columns=["x", "y"]))
+    found = nearest_label(rows.unionByName(rows), spark.createDataFrame(pd.DataFrame(points, columns=["x", "y"]).assign(label=labels))).collect()
+    assert len(found) == len(np.unique(places, axis=0))
+    for row in found:
+        distance = np.hypot(*(points - (row.x, row.y)).T)
+        assert abs(row.distance - distance.min()) < 1e-12 and row.label == labels[distance <= distance.min() + 1e-9].min()
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_significant_cells_match_sql(spark, scale):
     got = spark_frame(planning.significant_fire_cells_job(spark, data_dir(scale)))
