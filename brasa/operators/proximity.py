@@ -9,7 +9,6 @@ before anything is shuffled, and no pairs of points become rows.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -24,6 +23,7 @@ _CELL = ["cell_0", "cell_1", "cell_2"]
 _FRONT = ["a", "b", "upper", "v_0", "v_1", "v_2"]
 _ROWS_AT_ONCE = 200_000
 _PARTS = 8
+_BLOCK = 8
 
 
 def _front(points: np.ndarray) -> np.ndarray:
@@ -72,6 +72,26 @@ def _within(a: Column, b: Column, reach: float) -> Column:
     return a + b >= -reach
 
 
+def neighbouring_cells(cells: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Each pair of different cells `a` and `b` that are at most one step apart in all three columns of `place`, once.
+
+    `step_0` to `step_2` lead from a to b. Cells meet in blocks of `_BLOCK` cells a side, which also hold
+    the first cells of the next block, so that few cells are sent twice. `cells` has one row per cell.
+    """
+    spread = cells
+    for i, c in enumerate(place):
+        own = F.floor(F.col(c) / _BLOCK)
+        spread = spread.withColumn(f"block_{i}", F.explode(
+            F.when(F.pmod(F.col(c), F.lit(_BLOCK)) == 0, F.array(own, own - 1)).otherwise(F.array(own))))
+    steps = [F.col(f"b.{c}") - F.col(f"a.{c}") for c in place]
+    later = (steps[0] > 0) | ((steps[0] == 0) & ((steps[1] > 0) | ((steps[1] == 0) & (steps[2] > 0))))
+    met = [F.col(f"a.block_{i}") == F.col(f"b.block_{i}") for i in range(3)]
+    # Two cells may share several blocks. The one that starts last before both of them counts.
+    counts = [F.col(f"a.block_{i}") == F.floor(F.least(f"a.{c}", f"b.{c}") / _BLOCK) for i, c in enumerate(place)]
+    pairs = spread.alias("a").join(spread.alias("b"), [*met, later, *[F.abs(s) <= 1 for s in steps], *counts])
+    return pairs.withColumns({f"step_{i}": s for i, s in enumerate(steps)})
+
+
 def linked_groups(points: DataFrame, node: str, coordinates: Sequence[Column], reach: Sequence[float]) -> DataFrame:
     """`points` with `component`, the smallest `node` reachable by links.
 
@@ -85,11 +105,7 @@ def linked_groups(points: DataFrame, node: str, coordinates: Sequence[Column], r
     bounds = [f(f"x_{i}").alias(f"{name}_{i}") for i in range(3) for name, f in (("low", F.min), ("high", F.max))]
     cells = materialize(placed.groupBy(*_CELL).agg(F.min(node).alias("hub"), *bounds), "linked_cells")
 
-    # Each neighbouring pair once: the later cell seen from the earlier one.
-    steps = [o for o in itertools.product((-1, 0, 1), repeat=3) if o > (0, 0, 0)]
-    step = F.explode(F.array(*[F.struct(*[F.lit(v).alias(f"step_{i}") for i, v in enumerate(o)]) for o in steps]))
-    near = cells.select("*", step.alias("step")).select("*", "step.*").drop("step").alias("a")
-    pairs = near.join(cells.alias("b"), [F.col(f"a.{c}") + F.col(f"step_{i}") == F.col(f"b.{c}") for i, c in enumerate(_CELL)])
+    pairs = neighbouring_cells(cells, _CELL)
 
     def best(side: str, i: int, sign: Column) -> Column:
         """The coordinate of a cell's point that is closest to the other cell."""

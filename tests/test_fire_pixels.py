@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brasa.operators import proximity
-from brasa.operators.proximity import _front, linked_groups
+from brasa.operators.proximity import _front, linked_groups, neighbouring_cells
 from brasa.plans import spatial
 from helpers import assert_same_rows, data_dir, spark_frame
 
@@ -113,3 +113,13 @@ def test_growth_of_a_crowd_around_a_corner_of_cells(spark):
     first, second = sorted(spatial.fire_growth_by_hour(crowd).collect(), key=lambda r: r.hour_start)
     assert (first.event_id, first.pixels, second.event_id, second.pixels) == (0, 200_000, 0, 50_000)
     assert first.total_cells == first.new_cells > 0 == second.new_cells and second.total_cells == first.total_cells
+
+
+def test_neighbouring_cells_meet_once(spark):
+    """Cells on both sides of zero and of several block borders, against all pairs."""
+    rng = np.random.default_rng(3)
+    cells = sorted({tuple(map(int, c)) for c in rng.integers(-10, 10, (700, 3))})
+    pairs = neighbouring_cells(spark.createDataFrame(cells, "i long, j long, k long"), ["i", "j", "k"])
+    found = [(tuple(r[:3]), tuple(r[3:6]), tuple(r[6:])) for r in pairs.select("a.i", "a.j", "a.k", "b.i", "b.j", "b.k", "step_0", "step_1", "step_2").collect()]
+    want = {(a, b, tuple(y - x for x, y in zip(a, b))) for a in cells for b in cells if a < b and max(abs(x - y) for x, y in zip(a, b)) <= 1}
+    assert len(found) == len(want) and set(found) == want
