@@ -3,9 +3,9 @@
 Both jobs put every distinct detection in a grid cell whose sides equal the link distances
 (0.01 degree in latitude and longitude, and the time window). Two detections in the same
 cell are always within reach of each other, so a cell holding two satellites confirms all of
-its detections. Only pairs in *different* neighbouring cells need an exact check; those come
-from an equi-join on the neighbour cell key (each detection looks at the 26 surrounding cells)
-and are filtered with the exact double-precision differences.
+its detections. Only pairs in *different* neighbouring cells need an exact check. Cells are paired
+first, so that only detections with another satellite next door are compared, by their exact
+double-precision differences.
 
 Fire events are groups of detections or pixels linked by closeness
 (`brasa.operators.proximity`), which takes any number of them in one place.
@@ -13,18 +13,17 @@ Fire events are groups of detections or pixels linked by closeness
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brasa.functions.timecols import epoch_micros, hour_start
-from brasa.operators.proximity import linked_groups
+from brasa.operators.proximity import linked_groups, neighbouring_cells
 from brasa.plans.reports import detections
 from brasa.session import materialize, read_table
 
 LINK_DEGREES = 0.01
 EVENT_SECONDS = 12 * 3600
+CELL = ["ci", "cj", "ck"]
 
 
 def with_cells(df: DataFrame, window_seconds: int) -> DataFrame:
@@ -37,15 +36,6 @@ def with_cells(df: DataFrame, window_seconds: int) -> DataFrame:
     )
 
 
-def neighbour_keys(df: DataFrame) -> DataFrame:
-    """Each row once per neighbouring cell, with that cell's key in (ni, nj, nk)."""
-    offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
-                        for a, b, c in itertools.product((-1, 0, 1), repeat=3) if (a, b, c) != (0, 0, 0)])
-    exploded = df.withColumn("o", F.explode(offsets))
-    return (exploded.withColumn("ni", F.col("ci") + F.col("o.a")).withColumn("nj", F.col("cj") + F.col("o.b"))
-            .withColumn("nk", F.col("ck") + F.col("o.c")).drop("o"))
-
-
 def linked(a: str, b: str, window_seconds: int) -> Column:
     """The exact link test between aliased detections a and b."""
     return (
@@ -62,21 +52,22 @@ def satellite_cross_confirmation(df: DataFrame, window_seconds: int = 3600) -> D
     """Per state and stamped year: detections, and those confirmed by another satellite
     within 0.01 degree and `window_seconds`, in any state or year."""
     located = df.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    points = with_cells(located.select("satelite", "data_hora", "latitude", "longitude").distinct(), window_seconds)
-    cells = points.groupBy("ci", "cj", "ck").agg(F.min("satelite").alias("lo"), F.max("satelite").alias("hi"))
-    tagged = points.join(cells, ["ci", "cj", "ck"])
-    same_cell = (F.col("lo") != F.col("satelite")) | (F.col("hi") != F.col("satelite"))
-    confirmed_here = tagged.where(same_cell).select("satelite", "data_hora", "latitude", "longitude")
-    pending = tagged.where(~same_cell).drop("lo", "hi")
-    q = neighbour_keys(pending).alias("q")
-    r = points.select("ci", "cj", "ck", "satelite", "latitude", "longitude", "t").alias("r")
-    pairs = q.join(
-        r,
-        (F.col("q.ni") == F.col("r.ci")) & (F.col("q.nj") == F.col("r.cj")) & (F.col("q.nk") == F.col("r.ck"))
-        & (F.col("q.satelite") != F.col("r.satelite")),
-    ).where(linked("q", "r", window_seconds))
-    confirmed_near = pairs.select(*[F.col(f"q.{c}").alias(c) for c in ["satelite", "data_hora", "latitude", "longitude"]])
-    confirmed = confirmed_here.unionByName(confirmed_near).distinct().withColumn("confirmed", F.lit(True))
+    distinct = located.select("satelite", "data_hora", "latitude", "longitude").distinct()
+    points = with_cells(materialize(distinct, "cross_confirmation"), window_seconds)
+    cells = materialize(points.groupBy(*CELL).agg(F.min("satelite").alias("lo"), F.max("satelite").alias("hi")), "cross_confirmation")
+    shared = cells.where("lo <> hi")
+    confirmed_here = points.join(shared, CELL, "left_semi")
+
+    # Detections of a cell with one satellite need another one in a neighbouring cell.
+    pairs = neighbouring_cells(cells, CELL).where((F.least("a.lo", "b.lo") != F.greatest("a.hi", "b.hi")))
+    sides = [F.struct((F.col(f"{own}.lo") == F.col(f"{own}.hi")).alias("alone"), *[F.col(f"{own}.{c}").alias(c) for c in CELL],
+                      *[F.col(f"{other}.{c}").alias(f"n{c}") for c in CELL]) for own, other in ("ab", "ba")]
+    near = pairs.select(F.explode(F.array(*sides)).alias("side")).select("side.*").where("alone").drop("alone")
+    q, r = points.join(near, CELL).alias("q"), points.alias("r")
+    confirmed_near = q.join(r, [*[F.col(f"q.n{c}") == F.col(f"r.{c}") for c in CELL], F.col("q.satelite") != F.col("r.satelite"),
+                                linked("q", "r", window_seconds)], "left_semi")
+    detection = ["satelite", "data_hora", "latitude", "longitude"]
+    confirmed = confirmed_here.select(*detection).unionByName(confirmed_near.select(*detection).distinct()).withColumn("confirmed", F.lit(True))
     keyed = located.select("satelite", "data_hora", "latitude", "longitude", "sigla_uf", "ano").distinct()
     flagged = keyed.join(confirmed, ["satelite", "data_hora", "latitude", "longitude"], "left")
     return flagged.groupBy("sigla_uf", "ano").agg(
