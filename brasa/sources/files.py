@@ -118,6 +118,8 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     blocks = blocks.withColumn("last_start", line_no("last_even", "last_odd"))
     blocks = blocks.select(F.col("file").alias("of_file"), F.col("block").alias("of_block"), "lines_before", "open", "never_closed",
                            F.max("last_start").over(earlier).alias("start_before"), F.max("last_start").over(file).alias("final_start"))
+    # A few rows per file: stored, they are known to be small and are sent to the lines, not the lines to them.
+    blocks = materialize(blocks, "csv_blocks")
     placed = stored.join(blocks, (F.col("file") == F.col("of_file")) & (F.col("block") == F.col("of_block"))).select(
         F.col("file").alias("file_name"), "landed_at", (F.col("lines_before") + F.col("at") + 1).alias("line_no"), "value", "quotes",
         F.coalesce(line_no("start_even", "start_odd"), "start_before").alias("record"), "never_closed", "final_start")

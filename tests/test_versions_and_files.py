@@ -112,3 +112,9 @@ def test_stream_loads_copies_that_arrive_in_parts(spark):
     want = landing.bronze_rows(lines)
     got = state.bronze().select(*want.columns)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_lines_of_csv_files_are_not_shuffled(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n3,4\n")
+    plan = files.csv_records(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
