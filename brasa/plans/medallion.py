@@ -116,7 +116,8 @@ def csv_to_bronze(pipeline: Medallion, path: str) -> DataFrame:
     """
     lines = files.csv_records(pipeline.spark, path)
     tables.create_or_replace_table(landing.header_differences(lines), pipeline.headers)
-    records = landing.records(lines)
+    # One row per file, stored so that the lines need no shuffle to find their header.
+    records = landing.records(lines, materialize(landing.latest_copies(lines), "csv_headers"))
     bronze = tables.create_or_replace_table(landing.typed(records).select(INDEX_COLUMN, *DETECTION_COLUMNS), pipeline.bronze)
     tables.create_or_replace_table(landing.field_count_rejects(records), pipeline.quarantine)
     return bronze
