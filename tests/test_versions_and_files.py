@@ -1,6 +1,7 @@
 """CSV files into bronze, gold versions, serving responses, and stream copies that arrive in parts."""
 
 import csv
+import datetime
 import json
 import random
 
@@ -12,6 +13,7 @@ from brasa.plans import incremental, medallion, serving
 from brasa.schema import DETECTION_COLUMNS
 from brasa.session import run_folder
 from brasa.sources import files, landing
+from brasa.streaming import landing_stream
 from brasa.streaming.landing_stream import LandingStreamState, run_landing_stream
 from helpers import data_dir
 
@@ -118,3 +120,15 @@ def test_lines_of_csv_files_are_not_shuffled(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n3,4\n")
     plan = files.csv_records(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_fate_of_copies_in_a_batch(spark):
+    """Made-up lines: `old` is being loaded, `new` comes twice, and the header of `late` is missing."""
+    times = [datetime.datetime(2024, 1, day) for day in (1, 2)]
+    lines = spark.createDataFrame(
+        [(1, "old", 5, times[0], "x"), (2, "old", 1, times[1], "h"), (3, "new", 1, times[0], "h"), (4, "new", 1, times[1], "h"),
+         (5, "late", 2, times[0], "x")], landing_stream.LINES_SCHEMA)
+    manifest = spark.createDataFrame([("old", times[0], "first", 0, "a"), (None, None, None, 0, "a")], landing_stream.MANIFEST_SCHEMA)
+    found = {(r.file_name, r.landed_at.day): (r.fate, r.line) for r in LandingStreamState._copies(lines, manifest).collect()}
+    assert found.pop(("old", 2))[0] == "skipped"
+    assert found == {("old", 1): ("goes on", "first"), ("new", 1): ("begins", "h"), ("new", 2): ("skipped", "h"), ("late", 1): ("waits", None)}
