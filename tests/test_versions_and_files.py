@@ -132,3 +132,27 @@ def test_fate_of_copies_in_a_batch(spark):
     found = {(r.file_name, r.landed_at.day): (r.fate, r.line) for r in LandingStreamState._copies(lines, manifest).collect()}
     assert found.pop(("old", 2))[0] == "skipped"
     assert found == {("old", 1): ("goes on", "first"), ("new", 1): ("begins", "h"), ("new", 2): ("skipped", "h"), ("late", 1): ("waits", None)}
+
+
+def test_stream_reads_its_commits_once_a_run(spark, monkeypatch):
+    """Made-up copies of one record each. Another object goes on with the stream in between."""
+    root = run_folder(spark, "commits_test")
+    times = [datetime.datetime(2024, 1, 1), datetime.datetime(2024, 3, 1), datetime.datetime(2024, 1, 2), datetime.datetime(2024, 3, 2)]
+    reads, read = [], LandingStreamState._last_commit
+    monkeypatch.setattr(LandingStreamState, "_last_commit", lambda state, step: reads.append(step) or read(state, step))
+    header = "ano,mes,data_hora,bioma,sigla_uf,id_municipio,latitude,longitude,satelite"
+    states = [LandingStreamState(spark, root + "/stream", gold=True, hourly=True, alerts=True) for _ in range(2)]
+    landed = 0
+    for state, copies in [(states[0], 2), (states[1], 1), (states[0], 1)]:
+        for i in range(landed, landed + copies):
+            record = f"{times[i].year},{times[i].month},{times[i]},Cerrado,GO,7,-15.5,-50.5,A"
+            rows = [(2 * i + n, f"file{i}", n + 1, times[i], line) for n, line in enumerate([header, record])]
+            spark.createDataFrame(rows, landing_stream.LINES_SCHEMA).coalesce(1).write.mode("append").parquet(root + "/inbox")
+        landed += copies
+        reads.clear()
+        run_landing_stream(spark, root + "/inbox", state, max_files_per_trigger=1)
+        assert sorted(reads) == ["alerts", "gold", "hourly"]
+    assert states[0].late_rows() == 1
+    assert sorted(r.window_start for r in states[0].hourly_counts().collect()) == [times[0], times[1], times[3]]
+    assert sum(r.total_focos for r in states[0].gold_table().collect()) == 4
+    assert {r.file_name for r in states[0].alert_table().collect()} == {"file0", "file1"}
