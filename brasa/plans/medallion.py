yearly_dumps_to_bronze: headers and records with line breaks are found once

Symptom: Loading CSV files read the stored lines nine times: twice each for the table of header differences, the headers, bronze and quarantine, as every read of the records also searched all lines for records that span several, and once to place the parts of the files.
Evidence: With 2,000,000 detections the job read 27,500,436 rows; the plan had two scans of the stored lines under each of the four reads.
Fix: Records that span several lines are put together once and stored, looking only at parts of files where a quoted field holds a line break. The headers are stored first, and the table of differences is made from them.
Effect: at 1 GB of input CPU 1093 -> 1156 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.40 -> 6.94 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4966 -> 4539 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 74.42 -> 41.66 GB, longest task 47 -> 39 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1138 -> 1105 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.37 -> 6.93 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -115,9 +115,10 @@ def csv_to_bronze(pipeline: Medallion, path: str) -> DataFrame:
     that are not known, which are not loaded.
     """
     lines = files.csv_records(pipeline.spark, path)
-    tables.create_or_replace_table(landing.header_differences(lines), pipeline.headers)
-    # One row per file, stored so that the lines need no shuffle to find their header.
-    records = landing.records(lines, materialize(landing.latest_copies(lines), "csv_headers"))
+    # One row per file, stored so that headers are looked for once and the lines need no shuffle to find theirs.
+    copies = materialize(landing.latest_copies(lines), "csv_headers")
+    tables.create_or_replace_table(landing.header_differences(copies), pipeline.headers)
+    records = landing.records(lines, copies)
     bronze = tables.create_or_replace_table(landing.typed(records).select(INDEX_COLUMN, *DETECTION_COLUMNS), pipeline.bronze)
     tables.create_or_replace_table(landing.field_count_rejects(records), pipeline.quarantine)
     return bronze

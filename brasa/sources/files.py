@@ -117,15 +117,18 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
 
     blocks = blocks.withColumn("last_start", line_no("last_even", "last_odd"))
     blocks = blocks.select(F.col("file").alias("of_file"), F.col("block").alias("of_block"), "lines_before", "open", "never_closed",
-                           F.max("last_start").over(earlier).alias("start_before"), F.max("last_start").over(file).alias("final_start"))
+                           F.max("last_start").over(earlier).alias("start_before"), F.max("last_start").over(file).alias("final_start"),
+                           # Only in such a block can a line be part of a longer record.
+                           ((F.col("open") == 1) | (F.col("quotes") > 0)).alias("breaks"))
     # A few rows per file: stored, they are known to be small and are sent to the lines, not the lines to them.
     blocks = materialize(blocks, "csv_blocks")
     placed = stored.join(blocks, (F.col("file") == F.col("of_file")) & (F.col("block") == F.col("of_block"))).select(
         F.col("file").alias("file_name"), "landed_at", (F.col("lines_before") + F.col("at") + 1).alias("line_no"), "value", "quotes",
-        F.coalesce(line_no("start_even", "start_odd"), "start_before").alias("record"), "never_closed", "final_start")
+        F.coalesce(line_no("start_even", "start_odd"), "start_before").alias("record"), "never_closed", "final_start", "breaks")
     whole = ((F.col("line_no") == F.col("record")) & (F.col("quotes") == 0)) | (
         (F.col("never_closed") == 1) & (F.col("record") == F.col("final_start")))
     parts = F.sort_array(F.collect_list(F.struct("line_no", "value")))
-    broken = placed.where(~whole).groupBy("file_name", "landed_at", F.col("record").alias("line_no")).agg(
-        F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("line"))
+    # Stored, so that who reads the records several times doesn't search all lines for these again.
+    broken = materialize(placed.where(F.col("breaks") & ~whole).groupBy("file_name", "landed_at", F.col("record").alias("line_no")).agg(
+        F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("line")), "csv_broken")
     return placed.where(whole).select("file_name", "landed_at", "line_no", F.col("value").alias("line")).unionByName(broken)

@@ -190,11 +190,11 @@ def repaired(records_df: DataFrame) -> DataFrame:
         F.when(F.col("status") == "loaded", F.col(name)).alias(name) for name, _ in _TYPED_COLUMNS])
 
 
-def header_differences(lines: DataFrame) -> DataFrame:
-    """Per file's latest copy, the columns its header lacks and those that bronze doesn't know."""
+def header_differences(copies: DataFrame) -> DataFrame:
+    """Per copy, as `latest_copies` gives them, the columns its header lacks and those that bronze doesn't know."""
     known, wanted = [F.array(*map(F.lit, names)) for names in (CANONICAL_HEADER, DETECTION_COLUMNS)]
-    return latest_copies(lines).select("file_name", F.array_except(wanted, "header_names").alias("missing"),
-                                       F.array_except("header_names", known).alias("unknown"))
+    return copies.select("file_name", F.array_except(wanted, "header_names").alias("missing"),
+                         F.array_except("header_names", known).alias("unknown"))
 
 
 def quarantine(records_df: DataFrame) -> DataFrame:

@@ -120,6 +120,22 @@ def test_lines_of_csv_files_are_not_shuffled(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n3,4\n")
     plan = files.csv_records(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    # Records that hold line breaks are found once, not by another search of all lines whenever records are read.
+    assert sum("FileScan" in line and "start_even" in line for line in plan.splitlines()) == 1
+
+
+def test_odd_csv_files_load_whole(spark, tmp_path):
+    # Made up for the test: a line break within a header, records that come twice or are blank, a header alone, and nothing at all.
+    row = '2020,"S\nT",'
+    (tmp_path / "broken.csv").write_text(f'ano,satelite,"seen\nby"\n{row}\n\n{row}\n,,\n2021\n')
+    (tmp_path / "header.csv").write_text("ano,mes\n")
+    (tmp_path / "empty.csv").write_text("")
+    pipeline = medallion.Medallion.fresh(spark, "odd_csv_test")
+    got = medallion.csv_to_bronze(pipeline, str(tmp_path))
+    assert sorted(((r.ano, r.satelite) for r in got.collect()), key=str) == [(2020, "S\nT"), (2020, "S\nT"), (None, None)]
+    assert [(r.line_no, r.line) for r in spark.table(pipeline.quarantine).collect()] == [(9, "2021")]
+    assert {(r.file_name.rsplit("/", 1)[-1], *r.unknown) for r in spark.table(pipeline.headers).collect()} == {
+        ("broken.csv", "seen\nby"), ("header.csv",)}
 
 
 def test_fate_of_copies_in_a_batch(spark):
