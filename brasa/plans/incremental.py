@@ -319,22 +319,24 @@ class SilverUpsert:
         day = F.to_date("data_hora").alias("day")
         incoming = materialize(latest_per_identity(cleaning.replace_sentinel(rows, ["dias_sem_chuva"])).select("*", day), "silver_upsert")
         stored = self._stored()
-        both = incoming.withColumn("_new", F.lit(1))
-        if stored is not None:
+        if stored is None:
+            # There is nothing to compare with, and each detection has one row already.
+            merged = incoming.withColumns({"inserted": F.lit(True), "updated": F.lit(False)})
+        else:
             # One value per date of the calendar, so that only their folders are read.
             days = [r.day for r in incoming.select("day").distinct().collect()]
             touched = F.col("day").isin([d for d in days if d is not None])
             if None in days:
                 touched = touched | F.col("day").isNull()
-            both = both.unionByName(stored.where(touched).withColumn("_new", F.lit(0)))
-        payload = F.struct(*[F.col(c) for c in UPSERT_COLUMNS if c not in DETECTION_IDENTITY] + [F.col("landed_at")])
-        order = F.struct(*ORDER_FIELDS)
-        merged = both.groupBy("day", *DETECTION_IDENTITY).agg(
-            F.max_by(payload, F.struct(order, F.col("_new"))).alias("p"),
-            F.max(F.when(F.col("_new") == 0, order)).alias("old"), F.max(F.when(F.col("_new") == 1, order)).alias("new"))
-        merged = materialize(merged.select(
-            "day", *DETECTION_IDENTITY, "p.*", F.col("old").isNull().alias("inserted"),
-            F.coalesce(F.col("new") > F.col("old"), F.lit(False)).alias("updated")), "silver_upsert")
+            both = incoming.withColumn("_new", F.lit(1)).unionByName(stored.where(touched).withColumn("_new", F.lit(0)))
+            payload = F.struct(*[F.col(c) for c in UPSERT_COLUMNS if c not in DETECTION_IDENTITY] + [F.col("landed_at")])
+            order = F.struct(*ORDER_FIELDS)
+            merged = both.groupBy("day", *DETECTION_IDENTITY).agg(
+                F.max_by(payload, F.struct(order, F.col("_new"))).alias("p"),
+                F.max(F.when(F.col("_new") == 0, order)).alias("old"), F.max(F.when(F.col("_new") == 1, order)).alias("new"))
+            merged = materialize(merged.select(
+                "day", *DETECTION_IDENTITY, "p.*", F.col("old").isNull().alias("inserted"),
+                F.coalesce(F.col("new") > F.col("old"), F.lit(False)).alias("updated")), "silver_upsert")
         changes = merged.groupBy("day").agg(F.count_if("inserted").alias("inserted"), F.count_if("updated").alias("updated")).where(
             "inserted + updated > 0").collect()
         counts = {kind: sum(r[kind] for r in changes) for kind in ("inserted", "updated")}
@@ -356,6 +358,8 @@ def silver_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     then merge the second batch again (a rerun changes nothing)."""
     lines = read_table(spark, data_dir, "landing_lines")
     copies = landing.copy_headers(lines)
+    # One row per copy, stored so that headers are looked for once and the lines need no shuffle to find theirs.
+    copies = materialize(copies, "copy_headers")
     rows = landing.typed_with(landing.records(lines, copies), ["landed_at"])
     silver = SilverUpsert(spark, run_folder(spark, "silver_upsert"))
     cut = arrival_cutoffs(lines, 2)
@@ -364,6 +368,8 @@ def silver_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
         later = rows.where(F.col("landed_at") > ntz_literal(cut[0]))
     else:
         later = rows
+    # Merged twice, so stored to be parsed once.
+    later = materialize(later, "later_rows")
     silver.merge(later)
     silver.merge(later)
     return silver.table()

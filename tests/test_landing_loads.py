@@ -2,10 +2,11 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import landing_model
 from brasa.plans import incremental, landing_reports
-from brasa.schema import BRONZE_COLUMNS
+from brasa.schema import BRONZE_COLUMNS, DETECTION_FIELDS
 from brasa.session import run_folder
 from helpers import assert_same_rows, data_dir, spark_frame
 
@@ -53,6 +54,30 @@ def test_upsert_keeps_the_last_row_of_each_detection(spark):
     assert_same_rows(got, pd.DataFrame(expected, columns=list(got.columns), dtype=object))
 
 
+def test_rows_that_are_merged_twice_are_parsed_once(spark, monkeypatch):
+    read, merge = [], incremental.SilverUpsert.merge
+    monkeypatch.setattr(incremental.SilverUpsert, "merge", lambda self, rows: read.append(rows.inputFiles()) or merge(self, rows))
+    incremental.silver_upsert_job(spark, data_dir("sf0.001"))
+    assert [any("landing_lines" in file for file in files) for files in read] == [True, False, False]
+
+
+def test_first_merge_of_odd_rows(spark):
+    """Made-up rows: detections without a time, place or satellite, and some that come twice."""
+    rows = spark.sql("""
+        SELECT satelite, CAST(data_hora AS timestamp_ntz) AS data_hora, latitude, 1D AS longitude, dias_sem_chuva, 'f' AS file_name, line_no,
+               TIMESTAMP_NTZ '2024-01-09 00:00:00' AS landed_at
+        FROM VALUES ('A', '2024-01-01 10:00:00', 1D, -999D, 2), ('A', '2024-01-01 10:00:00', 1D, 5D, 3), ('A', NULL, 1D, 1D, 4),
+                    (NULL, NULL, NULL, 2D, 5), (NULL, NULL, NULL, -999D, 6), (NULL, NULL, NULL, -999D, 6)
+                    AS t(satelite, data_hora, latitude, dias_sem_chuva, line_no)""")
+    rows = rows.withColumns({c: F.lit(None).cast(t) for c, t in DETECTION_FIELDS if c not in rows.columns})
+    silver = incremental.SilverUpsert(spark, run_folder(spark, "odd-upsert-test"))
+    assert silver.merge(rows.limit(0)) == {"inserted": 0, "updated": 0}
+    assert silver.merge(rows) == {"inserted": 3, "updated": 0}
+    found = silver.table().select("satelite", "latitude", "dias_sem_chuva", "line_no").collect()
+    assert {tuple(r) for r in found} == {("A", 1.0, 5.0, 3), ("A", 1.0, 1.0, 4), (None, None, None, 6)} and len(found) == 3
+    assert silver.merge(rows) == {"inserted": 0, "updated": 0}
+
+
 def test_inferred_types_match_model(spark):
     lines = _lines("odd")
     values = {}
